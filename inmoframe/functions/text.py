@@ -62,15 +62,20 @@ def listing_id_penultimate(url) -> Column:
     return parse_int(F.try_element_at(F.split(_col(url), "/"), F.lit(-2)))
 
 
-def valid_listing_url_id(url, host: str) -> Column:
-    """The nine-digit id of a portal listing URL, or NULL when the URL has another form.
+def valid_listing_url_digits(url, host: str) -> Column:
+    """The nine id digits of a portal listing URL, or NULL when the URL has another form.
 
     The whole text must be ``https://<host>/inmueble/<9 digits>/<anything>``;
     the test is case-sensitive and nothing is trimmed.
     """
     pattern = r"^https://\Q" + host + r"\E/inmueble/([0-9]{9})/[\s\S]*\z"
     u = _col(url)
-    return F.when(u.rlike(pattern), F.regexp_extract(u, pattern, 1).cast("long"))
+    return F.when(u.rlike(pattern), F.regexp_extract(u, pattern, 1))
+
+
+def valid_listing_url_id(url, host: str) -> Column:
+    """The id of a portal listing URL as a number (see ``valid_listing_url_digits``)."""
+    return valid_listing_url_digits(url, host).cast("long")
 
 
 # -- titles ---------------------------------------------------------------------
