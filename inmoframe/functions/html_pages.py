@@ -1,7 +1,8 @@
 """Reading listing pages: a small tag-stack walker over Python's ``html.parser``.
 
 This is the per-row helper behind the extraction operators; Spark hands it
-whole Arrow batches of pages (see ``operators.extract``). No HTML parser or
+whole Arrow batches of pages (see ``operators.extract``), and the module is
+shipped to the executors by value, so it imports nothing from this package. No HTML parser or
 CSS selector engine is available on the JVM side, and Spark's ``xpath``
 rejects ordinary HTML, so this is the one place where Python runs per page.
 
@@ -288,3 +289,100 @@ def page_detail(html: str | None) -> DetailFields:
     if not html:
         return DetailFields()
     return read_page(html, want_cards=False, want_next=False, want_detail=True).detail
+
+
+# -- Arrow batch functions (run on the executors) -------------------------------
+
+CARD_FIELDS = ["page_id", "card_pos", "fetched_at", "url", "title", "price_text", "details", "description"]
+DETAIL_FIELDS = ["page_id", "url", "fetched_at", "nombre_text", "precio_text", "metros_text", "town_text"]
+
+
+def cards_from_batches(batches):
+    """Arrow batches of pages -> Arrow batches of raw cards (one row per card)."""
+    import pyarrow as pa
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {name: [] for name in CARD_FIELDS}
+        for page_id, url, html, fetched_at in zip(
+            cols["page_id"], cols["url"], cols["html"], cols["fetched_at"]
+        ):
+            for pos, card in enumerate(page_cards(url, html)):
+                out["page_id"].append(page_id)
+                out["card_pos"].append(pos)
+                out["fetched_at"].append(fetched_at)
+                out["url"].append(card.url)
+                out["title"].append(card.title)
+                out["price_text"].append(card.price_text)
+                out["details"].append(card.details)
+                out["description"].append(card.description)
+        yield pa.RecordBatch.from_pydict(
+            out,
+            schema=pa.schema(
+                [
+                    ("page_id", pa.int64()),
+                    ("card_pos", pa.int32()),
+                    ("fetched_at", pa.timestamp("us")),
+                    ("url", pa.string()),
+                    ("title", pa.string()),
+                    ("price_text", pa.string()),
+                    ("details", pa.list_(pa.string())),
+                    ("description", pa.string()),
+                ]
+            ),
+        )
+
+
+def links_from_batches(batches):
+    """Arrow batches of pages -> Arrow batches of ``(page_id, url, next_url)``."""
+    import pyarrow as pa
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        ids, urls, nexts = [], [], []
+        for page_id, url, html in zip(cols["page_id"], cols["url"], cols["html"]):
+            nxt = page_next_url(url, html)
+            if nxt is not None:
+                ids.append(page_id)
+                urls.append(url)
+                nexts.append(nxt)
+        yield pa.RecordBatch.from_pydict(
+            {"page_id": ids, "url": urls, "next_url": nexts},
+            schema=pa.schema(
+                [("page_id", pa.int64()), ("url", pa.string()), ("next_url", pa.string())]
+            ),
+        )
+
+
+def details_from_batches(batches):
+    """Arrow batches of pages -> Arrow batches of raw detail texts."""
+    import pyarrow as pa
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {name: [] for name in DETAIL_FIELDS}
+        for page_id, url, html, fetched_at in zip(
+            cols["page_id"], cols["url"], cols["html"], cols["fetched_at"]
+        ):
+            d = page_detail(html)
+            out["page_id"].append(page_id)
+            out["url"].append(url)
+            out["fetched_at"].append(fetched_at)
+            out["nombre_text"].append(d.nombre)
+            out["precio_text"].append(d.precio)
+            out["metros_text"].append(d.metros)
+            out["town_text"].append(d.town)
+        yield pa.RecordBatch.from_pydict(
+            out,
+            schema=pa.schema(
+                [
+                    ("page_id", pa.int64()),
+                    ("url", pa.string()),
+                    ("fetched_at", pa.timestamp("us")),
+                    ("nombre_text", pa.string()),
+                    ("precio_text", pa.string()),
+                    ("metros_text", pa.string()),
+                    ("town_text", pa.string()),
+                ]
+            ),
+        )

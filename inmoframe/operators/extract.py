@@ -8,12 +8,16 @@ number reading, town keys) is built-in column work.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inmoframe.functions import text
-from inmoframe.sources import schemas
+from inmoframe.functions import html_pages, text
+
+# The page reader and its batch functions travel to the executors by value,
+# so executors need pyarrow but not this package.
+cloudpickle.register_pickle_by_value(html_pages)
 
 _CARD_ROW = T.StructType(
     [
@@ -49,100 +53,6 @@ _DETAIL_ROW = T.StructType(
 )
 
 
-def _cards_in_batches(batches):
-    import pyarrow as pa
-
-    from inmoframe.functions.html_pages import page_cards
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in _CARD_ROW.fieldNames()}
-        for page_id, url, html, fetched_at in zip(
-            cols["page_id"], cols["url"], cols["html"], cols["fetched_at"]
-        ):
-            for pos, card in enumerate(page_cards(url, html)):
-                out["page_id"].append(page_id)
-                out["card_pos"].append(pos)
-                out["fetched_at"].append(fetched_at)
-                out["url"].append(card.url)
-                out["title"].append(card.title)
-                out["price_text"].append(card.price_text)
-                out["details"].append(card.details)
-                out["description"].append(card.description)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("page_id", pa.int64()),
-                    ("card_pos", pa.int32()),
-                    ("fetched_at", pa.timestamp("us")),
-                    ("url", pa.string()),
-                    ("title", pa.string()),
-                    ("price_text", pa.string()),
-                    ("details", pa.list_(pa.string())),
-                    ("description", pa.string()),
-                ]
-            ),
-        )
-
-
-def _links_in_batches(batches):
-    import pyarrow as pa
-
-    from inmoframe.functions.html_pages import page_next_url
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        ids, urls, nexts = [], [], []
-        for page_id, url, html in zip(cols["page_id"], cols["url"], cols["html"]):
-            nxt = page_next_url(url, html)
-            if nxt is not None:
-                ids.append(page_id)
-                urls.append(url)
-                nexts.append(nxt)
-        yield pa.RecordBatch.from_pydict(
-            {"page_id": ids, "url": urls, "next_url": nexts},
-            schema=pa.schema(
-                [("page_id", pa.int64()), ("url", pa.string()), ("next_url", pa.string())]
-            ),
-        )
-
-
-def _details_in_batches(batches):
-    import pyarrow as pa
-
-    from inmoframe.functions.html_pages import page_detail
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in _DETAIL_ROW.fieldNames()}
-        for page_id, url, html, fetched_at in zip(
-            cols["page_id"], cols["url"], cols["html"], cols["fetched_at"]
-        ):
-            d = page_detail(html)
-            out["page_id"].append(page_id)
-            out["url"].append(url)
-            out["fetched_at"].append(fetched_at)
-            out["nombre_text"].append(d.nombre)
-            out["precio_text"].append(d.precio)
-            out["metros_text"].append(d.metros)
-            out["town_text"].append(d.town)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("page_id", pa.int64()),
-                    ("url", pa.string()),
-                    ("fetched_at", pa.timestamp("us")),
-                    ("nombre_text", pa.string()),
-                    ("precio_text", pa.string()),
-                    ("metros_text", pa.string()),
-                    ("town_text", pa.string()),
-                ]
-            ),
-        )
-
-
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page id: repeated deliveries of a page are exact copies."""
     return pages.dropDuplicates(["page_id"])
@@ -155,15 +65,9 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     page rows give repeated cards; ``dedupe_cards`` collapses them.
     """
     candidates = pages.select("page_id", "url", "html", "fetched_at").filter(
-        F.col("html").contains(_card_marker())
+        F.col("html").contains(html_pages.CARD_CLASS)
     )
-    return candidates.mapInArrow(_cards_in_batches, _CARD_ROW)
-
-
-def _card_marker() -> str:
-    from inmoframe.functions.html_pages import CARD_CLASS
-
-    return CARD_CLASS
+    return candidates.mapInArrow(html_pages.cards_from_batches, _CARD_ROW)
 
 
 def dedupe_cards(cards: DataFrame) -> DataFrame:
@@ -173,12 +77,10 @@ def dedupe_cards(cards: DataFrame) -> DataFrame:
 
 def extract_next_links(pages: DataFrame) -> DataFrame:
     """``(page_id, url, next_url)`` for each page with a next-page link."""
-    from inmoframe.functions.html_pages import NEXT_LINK_CLASS
-
     candidates = pages.select("page_id", "url", "html").filter(
-        F.col("html").contains(NEXT_LINK_CLASS)
+        F.col("html").contains(html_pages.NEXT_LINK_CLASS)
     )
-    return candidates.mapInArrow(_links_in_batches, _LINK_ROW)
+    return candidates.mapInArrow(html_pages.links_from_batches, _LINK_ROW)
 
 
 DETAIL_PATH_RE = r"^/inmueble/[0-9]+/\z"
@@ -200,7 +102,7 @@ def extract_detail(pages: DataFrame) -> DataFrame:
     candidates = pages.select("page_id", "url", "html", "fetched_at").filter(
         is_detail_page(F.col("url"), F.col("html"))
     )
-    raw = candidates.mapInArrow(_details_in_batches, _DETAIL_ROW)
+    raw = candidates.mapInArrow(html_pages.details_from_batches, _DETAIL_ROW)
     price = F.regexp_replace(F.replace(F.col("precio_text"), F.lit("."), F.lit("")), r"^[ €]+|[ €]+\z", "")
     area = F.replace(F.regexp_replace(F.col("metros_text"), r"^\n+|\n+\z", ""), F.lit(" m²"), F.lit(""))
     return raw.select(
@@ -213,6 +115,3 @@ def extract_detail(pages: DataFrame) -> DataFrame:
         text.town_key(F.col("town_text")).alias("town_key"),
     )
 
-
-def raw_card_schema() -> T.StructType:
-    return schemas.RAW_CARDS

@@ -109,7 +109,7 @@ def with_running_max_before(
     ``order_col`` must be a timestamp or number. Equal order values always
     land in the same range partition, so "smaller" never crosses a tie.
     """
-    key = F.unix_micros(F.col(order_col)) if _is_timestamp(df, order_col) else F.col(order_col)
+    key = micros_since_epoch(F.col(order_col)) if _is_timestamp(df, order_col) else F.col(order_col)
     s = _sorted_by_range(df.withColumn("_okey", key), [F.col("_okey")], num_partitions)
     part_max = s.groupBy(_PART).agg(F.max(value_col).alias("_pmax"))
     before = part_max.select(
@@ -133,6 +133,12 @@ def with_running_max_before(
     ).drop("_okey", "_within", "_before_part", _PART)
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock (no time zone involved)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
 def _is_timestamp(df: DataFrame, c: str) -> bool:
     return df.schema[c].dataType.typeName() in ("timestamp", "timestamp_ntz")
 

@@ -126,13 +126,13 @@ def stale_listings(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
     ref = snap.select(F.max("fecha_crawl")).scalar()
     cutoff = ref - F.make_dt_interval(F.lit(days))
     stale = snap.filter(F.col("fecha_crawl") < cutoff)
-    seconds = F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("fecha_crawl").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("fecha_crawl"), ref)
     return stale.select(
         "p_id",
         "fecha_crawl",
         "poblacion",
         "precio",
-        F.floor(seconds / F.lit(86_400_000_000)).cast("int").alias("days_unseen"),
+        F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("days_unseen"),
     )
 
 
