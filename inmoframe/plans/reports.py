@@ -182,3 +182,9 @@ def approx_price_m2_quantiles_by_town(spark: SparkSession, data_dir: str) -> Dat
         F.percentile_approx("precio_m2", [0.25, 0.5, 0.75], APPROX_ACCURACY).alias("_q"),
     )
     return q.select("poblacion", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+
+
+def town_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent-rate key of every distinct stored town text."""
+    towns = _snapshot(spark, data_dir).select("poblacion").distinct()
+    return towns.select("poblacion", text.town_key(F.col("poblacion")).alias("town_key"))

@@ -144,3 +144,17 @@ def valuation_by_url(spark: SparkSession, data_dir: str, host: str = PORTAL_HOST
         "c_oncash",
         "roce",
     )
+
+
+def valid_listing_urls(spark: SparkSession, data_dir: str, host: str = PORTAL_HOST) -> DataFrame:
+    """Distinct submitted URLs that have the portal's listing-page form, with their id."""
+    urls = read_table(spark, data_dir, "url_submissions").select("url").filter(F.col("url").isNotNull()).distinct()
+    return urls.select("url", text.valid_listing_url_id(F.col("url"), host).alias("p_id")).filter(
+        F.col("p_id").isNotNull()
+    )
+
+
+def listing_id_penultimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing id of every distinct submitted URL, read from its second-to-last segment."""
+    urls = read_table(spark, data_dir, "url_submissions").select("url").filter(F.col("url").isNotNull()).distinct()
+    return urls.select("url", text.listing_id_penultimate(F.col("url")).alias("p_id"))

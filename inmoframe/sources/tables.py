@@ -96,6 +96,26 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return max(names).split("@", 1)[1]
 
 
+def published_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Every version ever published for the table, without repeats."""
+    fs, folder = _hadoop_fs(spark, f"{table_dir}/{PUBLISHED_DIR}")
+    if not fs.exists(folder):
+        return []
+    names = [str(st.getPath().getName()) for st in fs.listStatus(folder)]
+    return sorted({n.split("@", 1)[1] for n in names if "@" in n})
+
+
+def latest_version_before(spark: SparkSession, table_dir: str, version: str) -> str | None:
+    """The published version whose name sorts last among those before ``version``.
+
+    Streaming jobs name versions by zero-padded batch id, so this is the
+    output of the previous committed batch, even when ``version`` itself is
+    being replayed after it was published.
+    """
+    earlier = [v for v in published_versions(spark, table_dir) if v.split("-")[0:2] < version.split("-")[0:2]]
+    return earlier[-1] if earlier else None
+
+
 def write_version(
     df: DataFrame,
     table_dir: str,
