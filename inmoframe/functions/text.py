@@ -7,7 +7,7 @@ executors.
 White space follows Python's definition (the one the stored data was cleaned
 with): Unicode white space plus the separators U+001C..U+001F, which Java's
 ``\\s`` leaves out. Spark's ``trim`` only removes spaces, so ``strip`` below
-is used wherever "strip" is meant.
+(a trim over that exact character set) is used wherever "strip" is meant.
 """
 
 from __future__ import annotations
@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 # One white-space character, Python's definition, as a Java regex class.
 WS = r"[\s\x1c-\x1f]"
-_STRIP_RE = rf"(?U)^{WS}+|{WS}+\z"
+# The same set spelled out: the 29 code points Python's str.strip() removes.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _INT_RE = r"^[+-]?[0-9]+\z"
 
 TOWN_SENTINEL = "Ubicación no especificada"
@@ -29,8 +34,11 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove white space (Python's definition) from both ends."""
-    return F.regexp_replace(_col(c), _STRIP_RE, "")
+    """Remove white space (Python's definition) from both ends.
+
+    A character-set trim, not a regex: it runs several times faster.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def parse_int(c) -> Column:
@@ -98,23 +106,38 @@ def split_title(title) -> Column:
     title is the name and the town is empty. Both parts are stripped. A NULL
     or empty title gives two empty texts.
     """
-    s = strip(title)
-    en_re, de_re = _word_split_re("en"), _word_split_re("de")
-    nombre = (
-        F.when(s.isNull(), F.lit(""))
-        .when(s.contains(","), F.regexp_extract(s, _COMMA_RE, 1))
-        .when(s.rlike(en_re), F.regexp_extract(s, en_re, 1))
-        .when(s.rlike(de_re), F.regexp_extract(s, de_re, 1))
-        .otherwise(s)
+    return split_stripped_title(strip(title))
+
+
+def split_stripped_title(s) -> Column:
+    """``split_title`` for a title that is already stripped (computed once upstream)."""
+    s = _col(s)
+    return F.struct(
+        title_name_part(s).alias("nombre"), title_town_part(s).alias("poblacion")
     )
-    poblacion = (
+
+
+def _title_part(s, group: int, otherwise) -> Column:
+    s = _col(s)
+    en_re, de_re = _word_split_re("en"), _word_split_re("de")
+    part = (
         F.when(s.isNull(), F.lit(""))
-        .when(s.contains(","), F.regexp_extract(s, _COMMA_RE, 2))
-        .when(s.rlike(en_re), F.regexp_extract(s, en_re, 2))
-        .when(s.rlike(de_re), F.regexp_extract(s, de_re, 2))
-        .otherwise(F.lit(""))
+        .when(s.contains(","), F.regexp_extract(s, _COMMA_RE, group))
+        .when(s.rlike(en_re), F.regexp_extract(s, en_re, group))
+        .when(s.rlike(de_re), F.regexp_extract(s, de_re, group))
+        .otherwise(otherwise)
     )
-    return F.struct(strip(nombre).alias("nombre"), strip(poblacion).alias("poblacion"))
+    return strip(part)
+
+
+def title_name_part(stripped_title) -> Column:
+    """Name part of a stripped title (see ``split_title``)."""
+    return _title_part(stripped_title, 1, _col(stripped_title))
+
+
+def title_town_part(stripped_title) -> Column:
+    """Town part of a stripped title (see ``split_title``)."""
+    return _title_part(stripped_title, 2, F.lit(""))
 
 
 def clean_name(name) -> Column:
@@ -149,41 +172,59 @@ def _has_ci(x: Column, needle: str) -> Column:
     return F.coalesce(F.lower(x).contains(needle), F.lit(False))
 
 
-def classify_details(details) -> Column:
-    """Sort detail texts into ``struct(metros_text, habitaciones_text, planta_text, ascensor)``.
+def _is_area(x):
+    return _has(x, "m²")
 
-    Each text goes to the first class it matches: 'm²', 'hab.' (both
-    case-sensitive), 'planta', 'con ascensor' (both any case). Per class the
-    last text wins. A text holding both a floor and a lift is a floor text.
-    """
-    d = _col(details)
 
-    def is_area(x):
-        return _has(x, "m²")
+def _is_rooms(x):
+    return ~_has(x, "m²") & _has(x, "hab.")
+
+
+def _is_floor(x):
+    return ~_has(x, "m²") & ~_has(x, "hab.") & _has_ci(x, "planta")
+
+
+def _is_lift(x):
+    return ~_has(x, "m²") & ~_has(x, "hab.") & ~_has_ci(x, "planta") & _has_ci(x, "con ascensor")
+
+
+def _last_of_class(details, pred) -> Column:
+    return F.try_element_at(F.filter(_col(details), pred), F.lit(-1))
+
+
+def area_text(details) -> Column:
+    """Last area text ('m²') with 'm²' removed and stripped; '' when none."""
+    return F.coalesce(strip(F.replace(_last_of_class(details, _is_area), F.lit("m²"), F.lit(""))), F.lit(""))
+
 
-    def is_rooms(x):
-        return ~_has(x, "m²") & _has(x, "hab.")
+def rooms_text(details) -> Column:
+    """Last rooms text ('hab.') with 'hab.' removed and stripped; '' when none."""
+    return F.coalesce(strip(F.replace(_last_of_class(details, _is_rooms), F.lit("hab."), F.lit(""))), F.lit(""))
 
-    def is_floor(x):
-        return ~_has(x, "m²") & ~_has(x, "hab.") & _has_ci(x, "planta")
 
-    def is_lift(x):
-        return ~_has(x, "m²") & ~_has(x, "hab.") & ~_has_ci(x, "planta") & _has_ci(
-            x, "con ascensor"
-        )
+def floor_text(details) -> Column:
+    """Last floor text ('planta', any case), stripped; '' when none."""
+    return F.coalesce(strip(_last_of_class(details, _is_floor)), F.lit(""))
 
-    def last(pred):
-        return F.try_element_at(F.filter(d, pred), F.lit(-1))
 
-    metros_text = F.coalesce(strip(F.replace(last(is_area), F.lit("m²"), F.lit(""))), F.lit(""))
-    rooms_text = F.coalesce(strip(F.replace(last(is_rooms), F.lit("hab."), F.lit(""))), F.lit(""))
-    floor_text = F.coalesce(strip(last(is_floor)), F.lit(""))
-    lift = F.when(F.coalesce(F.exists(d, is_lift), F.lit(False)), 1).otherwise(0)
+def has_lift_text(details) -> Column:
+    """1 when some text is a lift text ('con ascensor', any case), else 0."""
+    found = F.coalesce(F.exists(_col(details), _is_lift), F.lit(False))
+    return F.when(found, 1).otherwise(0).cast("int")
+
+
+def classify_details(details) -> Column:
+    """Sort detail texts into ``struct(metros_text, habitaciones_text, planta_text, ascensor)``.
+
+    Each text goes to the first class it matches: 'm²', 'hab.' (both
+    case-sensitive), 'planta', 'con ascensor' (both any case). Per class the
+    last text wins. A text holding both a floor and a lift is a floor text.
+    """
     return F.struct(
-        metros_text.alias("metros_text"),
-        rooms_text.alias("habitaciones_text"),
-        floor_text.alias("planta_text"),
-        lift.cast("int").alias("ascensor"),
+        area_text(details).alias("metros_text"),
+        rooms_text(details).alias("habitaciones_text"),
+        floor_text(details).alias("planta_text"),
+        has_lift_text(details).alias("ascensor"),
     )
 
 

@@ -30,15 +30,33 @@ def clean_listings(cards: DataFrame) -> DataFrame:
     ``p_id`` comes from the link, ``fecha_crawl`` is the fetch time to the
     second; title, details, price and description go through the text rules,
     and the legal status is read from the smoothed description.
+
+    The rules run in three flat projections. Every intermediate text that a
+    later rule reads more than once is its own column, so the optimizer keeps
+    it computed once per row instead of copying its expression into each use.
     """
     df = cards.select(
+        "page_id",
+        "card_pos",
+        "url",
+        "fetched_at",
+        "details",
+        "price_text",
+        "description",
+        text.strip(F.col("title")).alias("_title"),
+    )
+    df = df.select(
         "page_id",
         "card_pos",
         "url",
         text.listing_id(F.col("url")).alias("p_id"),
         F.date_trunc("second", F.col("fetched_at")).cast("timestamp_ntz").alias("fecha_crawl"),
-        text.split_title(F.col("title")).alias("_title"),
-        text.classify_details(F.col("details")).alias("_details"),
+        text.title_name_part(F.col("_title")).alias("_name"),
+        text.title_town_part(F.col("_title")).alias("_town"),
+        text.area_text(F.col("details")).alias("_area"),
+        text.rooms_text(F.col("details")).alias("_rooms"),
+        text.floor_text(F.col("details")).alias("_floor"),
+        text.has_lift_text(F.col("details")).alias("ascensor"),
         text.parse_price(F.col("price_text")).alias("precio"),
         text.smooth_text(F.col("description")).alias("descripcion"),
     )
@@ -46,14 +64,14 @@ def clean_listings(cards: DataFrame) -> DataFrame:
         "page_id",
         "card_pos",
         "p_id",
-        text.clean_name(F.col("_title.nombre")).alias("nombre"),
+        text.clean_name(F.col("_name")).alias("nombre"),
         "fecha_crawl",
         "precio",
-        text.parse_area(F.col("_details.metros_text")).alias("metros"),
-        text.parse_rooms(F.col("_details.habitaciones_text")).alias("habitaciones"),
-        text.parse_floor(F.col("_details.planta_text")).alias("planta"),
-        F.col("_details.ascensor").alias("ascensor"),
-        text.default_town(F.col("_title.poblacion")).alias("poblacion"),
+        text.parse_area(F.col("_area")).alias("metros"),
+        text.parse_rooms(F.col("_rooms")).alias("habitaciones"),
+        text.parse_floor(F.col("_floor")).alias("planta"),
+        "ascensor",
+        text.default_town(F.col("_town")).alias("poblacion"),
         "url",
         "descripcion",
         text.legal_status(F.col("descripcion")).alias("estatus"),
@@ -132,6 +150,11 @@ def storable_listings(cards: DataFrame, max_floor: int = 3) -> DataFrame:
 
 
 def valid_sightings(cards: DataFrame) -> DataFrame:
-    """Cleaned cards the store could hold (walk-up exclusion not applied)."""
-    validated = validate_listings(clean_listings(cards))
+    """Cleaned cards the store could hold (walk-up exclusion not applied).
+
+    The validated rows are checkpointed before the filter: a filter on a
+    cleaned column would otherwise be pushed below the cleaning and make
+    every text rule run twice.
+    """
+    validated = validate_listings(clean_listings(cards)).checkpoint(eager=True)
     return validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")

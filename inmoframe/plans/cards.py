@@ -16,7 +16,7 @@ from inmoframe.sources.tables import read_table
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "card_sightings")
+    return read_table(spark, data_dir, "card_sightings", spread=True)
 
 
 def _distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _order_struct():
 
 def valid_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid sightings of the card feed."""
-    cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings"))
+    cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings", spread=True))
     return cleaning.valid_sightings(cards)
 
 
@@ -95,7 +95,7 @@ def new_listings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_exposed_listings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings"))
+    cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings", spread=True))
     ids = cards.select(text.listing_id(F.col("url")).alias("p_id")).filter(F.col("p_id").isNotNull())
     counts = ids.groupBy("p_id").agg(F.count(F.lit(1)).alias("cards"))
     total = counts.select(F.sum("cards")).scalar()

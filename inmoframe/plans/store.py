@@ -61,7 +61,7 @@ def merge_cards(
 def upsert_listings(spark: SparkSession, data_dir: str, max_floor: int = 3) -> DataFrame:
     """The snapshot after merging the whole card sightings feed."""
     current = read_table(spark, data_dir, "listing_snapshot")
-    cards = read_table(spark, data_dir, "card_sightings")
+    cards = read_table(spark, data_dir, "card_sightings", spread=True)
     out = merge_cards(current, cards, run_folder(spark, "upsert_listings"), max_floor=max_floor)
     return out.snapshot
 
@@ -69,7 +69,7 @@ def upsert_listings(spark: SparkSession, data_dir: str, max_floor: int = 3) -> D
 def merge_change_log(spark: SparkSession, data_dir: str, max_floor: int = 3) -> DataFrame:
     """Per listing of the merged snapshot: inserted, updated or unchanged."""
     current = read_table(spark, data_dir, "listing_snapshot")
-    cards = read_table(spark, data_dir, "card_sightings")
+    cards = read_table(spark, data_dir, "card_sightings", spread=True)
     incoming = cleaning.storable_listings(cards, max_floor)
     return store.merge_change_log(current, incoming)
 
@@ -86,7 +86,7 @@ def daily_crawl_ingest(spark: SparkSession, data_dir: str, max_floor: int = 3) -
     Python step, so it runs once), then staged, quarantined and merged.
     """
     run_dir = run_folder(spark, "daily_crawl_ingest")
-    pages = read_table(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages", spread=True)
     current = read_table(spark, data_dir, "listing_snapshot")
     raw_path = f"{run_dir}/raw_cards"
     extract.dedupe_cards(extract.extract_cards(pages)).write.mode("errorifexists").parquet(raw_path)

@@ -20,10 +20,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one stored Parquet table with its declared schema.
+
+    ``spread=True`` is for tables that feed CPU-heavy row work (text rules,
+    page parsing): see ``spread_input``.
+    """
     schema = schemas.TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in too few splits.
+
+    A Parquet file with one row group is read by one task, and every narrow
+    step after it then runs on one core. Large inputs arrive in many splits
+    and are returned unchanged (no shuffle); only a scan with fewer splits
+    than the default parallelism is redistributed round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def scan_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -75,9 +75,9 @@ def _merge_batch_handler(base_snapshot: DataFrame, out_dir: str, from_pages: boo
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_version(batch_id)
-        cards = batch
+        cards = tables.spread_input(batch)
         if from_pages:
-            cards = extract.dedupe_cards(extract.extract_cards(batch))
+            cards = extract.dedupe_cards(extract.extract_cards(cards))
         staged = cleaning.validate_listings(
             cleaning.exclude_walkups(cleaning.clean_listings(cards), max_floor)
         ).persist()
@@ -127,7 +127,7 @@ def _new_listings_handler(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_version(batch_id)
-        sightings = cleaning.valid_sightings(extract.dedupe_cards(batch))
+        sightings = cleaning.valid_sightings(extract.dedupe_cards(tables.spread_input(batch)))
         incoming = first_sightings(sightings)
         empty_state = spark.createDataFrame([], _STATE_SCHEMA)
         empty_counts = spark.createDataFrame([], _COUNTS_SCHEMA)
