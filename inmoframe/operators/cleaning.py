@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inmoframe.functions import text
 from inmoframe.sources.schemas import CLEANED_COLUMNS, LISTING_SNAPSHOT, SNAPSHOT_COLUMNS
+from inmoframe.sources.tables import materialize
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 MAX_TEXT = 255
@@ -152,9 +153,9 @@ def storable_listings(cards: DataFrame, max_floor: int = 3) -> DataFrame:
 def valid_sightings(cards: DataFrame) -> DataFrame:
     """Cleaned cards the store could hold (walk-up exclusion not applied).
 
-    The validated rows are checkpointed before the filter: a filter on a
+    The validated rows are written once before the filter: a filter on a
     cleaned column would otherwise be pushed below the cleaning and make
     every text rule run twice.
     """
-    validated = validate_listings(clean_listings(cards)).checkpoint(eager=True)
+    validated = materialize(validate_listings(clean_listings(cards)), "valid_sightings")
     return validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -53,11 +53,6 @@ _DETAIL_ROW = T.StructType(
 )
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page id: repeated deliveries of a page are exact copies."""
-    return pages.dropDuplicates(["page_id"])
-
-
 def extract_cards(pages: DataFrame) -> DataFrame:
     """Raw listing cards of every result page, ``card_pos`` numbering them per page.
 
@@ -70,13 +65,22 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     return candidates.mapInArrow(html_pages.cards_from_batches, _CARD_ROW)
 
 
+def dedupe_by_page(rows: DataFrame) -> DataFrame:
+    """One row per ``page_id`` of a per-page result (copies of a page give equal rows)."""
+    return rows.dropDuplicates(["page_id"])
+
+
 def dedupe_cards(cards: DataFrame) -> DataFrame:
     """One row per ``(page_id, card_pos)``; copies of a card are identical."""
     return cards.dropDuplicates(["page_id", "card_pos"])
 
 
 def extract_next_links(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, next_url)`` for each page with a next-page link."""
+    """``(page_id, url, next_url)`` for each page row with a next-page link.
+
+    Repeated deliveries of a page give repeated rows; ``dedupe_by_page``
+    collapses them.
+    """
     candidates = pages.select("page_id", "url", "html").filter(
         F.col("html").contains(html_pages.NEXT_LINK_CLASS)
     )

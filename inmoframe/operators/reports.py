@@ -64,9 +64,11 @@ def histogram(snapshot: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """
     spark = snapshot.sparkSession
     vals = snapshot.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("cnt"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # One scalar subquery (one scan) for the minimum, maximum and count.
+    stats = vals.agg(
+        F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("cnt")).alias("s")
+    ).scalar()
+    lo, hi, cnt = stats["lo"], stats["hi"], stats["cnt"]
     width = (hi - lo) / F.lit(float(bins))
     binned = vals.select(
         F.when(lo == hi, F.lit(1))
@@ -75,7 +77,6 @@ def histogram(snapshot: DataFrame, column: str, bins: int = 30) -> DataFrame:
         .alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    cnt = stats.select("cnt").scalar()
     # Bins 1..bins; a constant column (lo == hi) has only bin 1.
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).filter(
         (cnt > 0) & ((lo < hi) | (F.col("bin") == 1))

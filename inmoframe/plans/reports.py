@@ -159,6 +159,7 @@ def town_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count(F.when(F.col("estatus") != "", F.lit(1))) / F.count(F.lit(1))).alias("encumbered_share"),
     )
     medians = reports.town_medians(reports.priced_area_rows(snap), "precio_m2", "median_precio_m2")
+    medians = bounded_broadcast(medians)
     out = summary.join(medians, summary["poblacion"].eqNullSafe(medians["poblacion"]), "left").drop(
         medians["poblacion"]
     )

@@ -112,7 +112,7 @@ def valuation_by_url(spark: SparkSession, data_dir: str, host: str = PORTAL_HOST
         "page_url", F.concat(F.lit(f"https://{host}/inmueble/"), F.col("id_digits"), F.lit("/"))
     )
     wanted = subs.select(F.col("page_url").alias("url")).distinct()
-    pages = read_table(spark, data_dir, "listing_pages").join(wanted, "url", "left_semi")
+    pages = read_table(spark, data_dir, "listing_pages").join(bounded_broadcast(wanted), "url", "left_semi")
     latest = (
         pages.select("url", "page_id", "fetched_at", "html")
         .groupBy("url")

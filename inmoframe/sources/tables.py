@@ -173,6 +173,19 @@ def read_current(
     return reader.format(fmt).load(f"{table_dir}/{version}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the input only
+    once (an eager checkpoint runs it twice: once to count, once to save).
+    """
+    from inmoframe.session import run_folder
+
+    path = f"{run_folder(df.sparkSession, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
