@@ -82,12 +82,18 @@ def what_if_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.select(*valuation.WHAT_IF_COLUMNS)
 
 
-def scenario_export(spark: SparkSession, data_dir: str, scenario_id: int = 1) -> DataFrame:
-    """Calculator inputs of one scenario as spreadsheet cells, written as Parquet."""
+def scenario_export(spark: SparkSession, data_dir: str, scenario_id: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Calculator inputs of one scenario as spreadsheet cells, written as Parquet or CSV.
+
+    Returns the written cells read back.
+    """
     scen = read_table(spark, data_dir, "scenarios").filter(F.col("scenario_id") == scenario_id)
     valued = valuation.what_if(_snapshot(spark, data_dir), _rates(spark, data_dir), scen)
     cells = valuation.scenario_cells(valued)
     path = f"{run_folder(spark, 'scenario_export')}/cells"
+    if fmt == "csv":
+        cells.write.mode("errorifexists").option("header", "true").csv(path)
+        return spark.read.schema(cells.schema).option("header", "true").csv(path)
     cells.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

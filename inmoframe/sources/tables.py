@@ -45,12 +45,22 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def scan_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a listing snapshot stored as Parquet or as a CSV export.
+def scan_listings(
+    spark: SparkSession, path: str, fmt: str = "parquet", jdbc_options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a listing snapshot stored as Parquet, as a CSV export, or in a database table.
 
     The CSV export has a header row; an empty field is NULL for numbers and
-    timestamps. Both formats yield the declared snapshot types.
+    timestamps. For ``fmt="jdbc"``, ``path`` is the table name and
+    ``jdbc_options`` carries the connection options (``url``, ``user``,
+    ``driver``...); the database's driver jar must be on the classpath. Every
+    format yields the declared snapshot types.
     """
+    if fmt == "jdbc":
+        raw = spark.read.format("jdbc").options(**(jdbc_options or {})).option("dbtable", path).load()
+        return raw.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LISTING_SNAPSHOT.fields]
+        )
     reader = spark.read.schema(schemas.LISTING_SNAPSHOT)
     if fmt == "parquet":
         return reader.parquet(path)
