@@ -194,12 +194,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}/data"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_run_time(df: DataFrame, column: str = "created_at") -> DataFrame:
-    """Stamp new registry rows with the run time as a zone-less timestamp."""
-    return df.withColumn(column, F.localtimestamp())

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from inmoframe.plans import cards, history, pages, reports, valuation
+from inmoframe.plans import cards, history, reports, valuation
 
 
 def plan(df) -> str:
