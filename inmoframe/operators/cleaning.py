@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inmoframe.functions import text
+from inmoframe.functions.timestamps import truncate_to_second
 from inmoframe.sources.schemas import CLEANED_COLUMNS, LISTING_SNAPSHOT, SNAPSHOT_COLUMNS
 from inmoframe.sources.tables import materialize
 
@@ -51,7 +52,7 @@ def clean_listings(cards: DataFrame) -> DataFrame:
         "card_pos",
         "url",
         text.listing_id(F.col("url")).alias("p_id"),
-        F.date_trunc("second", F.col("fetched_at")).cast("timestamp_ntz").alias("fecha_crawl"),
+        truncate_to_second(F.col("fetched_at")).alias("fecha_crawl"),
         text.title_name_part(F.col("_title")).alias("_name"),
         text.title_town_part(F.col("_title")).alias("_town"),
         text.area_text(F.col("details")).alias("_area"),

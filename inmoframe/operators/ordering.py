@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inmoframe.functions.timestamps import micros_since_epoch
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.session import shuffle_partitions
 
@@ -133,12 +134,6 @@ def with_running_max_before(
     ).drop("_okey", "_within", "_before_part", _PART)
 
 
-def micros_since_epoch(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 on the wall clock (no time zone involved)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
-
-
 def _is_timestamp(df: DataFrame, c: str) -> bool:
     return df.schema[c].dataType.typeName() in ("timestamp", "timestamp_ntz")
 

@@ -155,3 +155,18 @@ def test_valid_listing_url(spark):
 def test_strip_matches_python(spark):
     samples = ["  x 　", "\x1c\x1dy\x1e\x1f", "​ z", "\x85a\xa0"]
     assert values(spark, X.strip, samples) == [s.strip() for s in samples]
+
+
+def test_truncation_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from inmoframe.functions.timestamps import truncate_to_second
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        # 02:30 on this day does not exist in Madrid (clocks jump to 03:00).
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 29, 2, 30, 0, 750000),)], "t timestamp_ntz")
+        assert df.select(truncate_to_second(F.col("t"))).first()[0] == dt.datetime(2026, 3, 29, 2, 30, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
