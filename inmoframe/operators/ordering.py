@@ -8,6 +8,12 @@ a partition boundary with a table that has one row per partition.
 
 The per-partition tables have at most ``num_partitions`` rows, a bound fixed
 by the caller, so broadcasting them and ordering them in one task is safe.
+
+The range-partitioned rows, tagged with their partition id, are written once
+to the shared work folder and both branches (rows and per-partition table)
+read that table. Two range shuffles of the same data would each sample their
+own bounds, so partition ids would not agree between them; a written table
+also keeps them fixed when a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from inmoframe.functions.timestamps import micros_since_epoch
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.session import shuffle_partitions
+from inmoframe.sources.tables import materialize
 
 _PART, _LOCAL = "_part", "_local"
 
@@ -31,6 +38,18 @@ def _sorted_by_range(df: DataFrame, order: list[Column], num_partitions: int | N
     )
 
 
+def _tagged_by_range(
+    df: DataFrame, order: list[Column], num_partitions: int | None, with_local: bool = False
+) -> DataFrame:
+    """Range-partitioned rows with their partition id (and index within it), written once."""
+    s = _sorted_by_range(df, order, num_partitions)
+    if with_local:
+        s = s.withColumn(
+            _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
+        )
+    return materialize(s, "ordered")
+
+
 def _partition_table_window() -> Window:
     # Orders the per-partition table (at most num_partitions rows).
     return Window.orderBy(_PART)
@@ -46,10 +65,7 @@ def global_positions(
     earlier partitions. Rows that tie on ``order`` get distinct positions in
     an unspecified order among themselves.
     """
-    s = _sorted_by_range(df, order, num_partitions).withColumn(
-        _LOCAL,
-        F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-    )
+    s = _tagged_by_range(df, order, num_partitions, with_local=True)
     counts = s.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,
@@ -83,7 +99,7 @@ def with_previous(
     the last row of the nearest earlier non-empty partition.
     """
     cols = [key, *order]
-    s = _sorted_by_range(df, [F.col(c) for c in cols], num_partitions)
+    s = _tagged_by_range(df, [F.col(c) for c in cols], num_partitions)
     row = F.struct(*[F.col(c) for c in [key, *carry]])
     tails = s.groupBy(_PART).agg(F.max_by(row, F.struct(*cols)).alias("_tail"))
     tails = tails.select(
@@ -111,7 +127,7 @@ def with_running_max_before(
     land in the same range partition, so "smaller" never crosses a tie.
     """
     key = micros_since_epoch(F.col(order_col)) if _is_timestamp(df, order_col) else F.col(order_col)
-    s = _sorted_by_range(df.withColumn("_okey", key), [F.col("_okey")], num_partitions)
+    s = _tagged_by_range(df.withColumn("_okey", key), [F.col("_okey")], num_partitions)
     part_max = s.groupBy(_PART).agg(F.max(value_col).alias("_pmax"))
     before = part_max.select(
         _PART,

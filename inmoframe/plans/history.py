@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from inmoframe.functions import text
 from inmoframe.operators import cleaning, extract
-from inmoframe.operators.ordering import with_previous
+from inmoframe.operators.joins import bounded_broadcast
+from inmoframe.operators.ordering import lower_median_per_group, with_previous
 from inmoframe.operators.reports import price_per_m2, rank_top
-from inmoframe.sources.tables import read_table
+from inmoframe.sources.tables import materialize, read_table
 
 SIGHTING_ORDER = ["fecha_crawl", "page_id", "card_pos"]
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketch
@@ -67,6 +68,36 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_drift_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per town and month: asking-price changes, drops, and the median relative change.
+
+    A change is a pair of consecutive priced sightings of a listing whose
+    price differs (as in ``price_changes``); it belongs to the town and month
+    of the later sighting. ``median_change`` is the lower median of
+    ``(new - old) / old`` over the month's changes in that town.
+    """
+    s = valid_sightings(spark, data_dir).filter(F.col("precio").isNotNull())
+    s = s.select("p_id", *SIGHTING_ORDER, "precio", "poblacion")
+    paired = with_previous(s, "p_id", SIGHTING_ORDER, ["precio"], "_prev")
+    changes = paired.filter(F.col("_prev").isNotNull() & (F.col("_prev.precio") != F.col("precio"))).select(
+        F.concat_ws("|", F.col("poblacion"), F.date_format("fecha_crawl", "yyyy-MM")).alias("_group"),
+        "poblacion",
+        F.date_format("fecha_crawl", "yyyy-MM").alias("month"),
+        F.try_divide(
+            (F.col("precio") - F.col("_prev.precio")).cast("double"), F.col("_prev.precio").cast("double")
+        ).alias("rel_change"),
+        (F.col("precio") < F.col("_prev.precio")).alias("is_drop"),
+    )
+    changes = materialize(changes, "price_drift_by_town")
+    counts = changes.groupBy("_group", "poblacion", "month").agg(
+        F.count(F.lit(1)).alias("changes"), F.count(F.when(F.col("is_drop"), F.lit(1))).alias("drops")
+    )
+    medians = lower_median_per_group(changes, "_group", "rel_change", "median_change")
+    return counts.join(bounded_broadcast(medians), "_group", "left").select(
+        "poblacion", "month", "changes", "drops", "median_change"
+    )
+
+
 def monthly_price_m2_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     s = valid_sightings(spark, data_dir).withColumn("month", F.date_format("fecha_crawl", "yyyy-MM"))
     latest = s.groupBy("p_id", "month").agg(

@@ -142,3 +142,25 @@ def test_town_medians_and_underpriced(spark, case):
     assert {t: m for t, m in summary.items() if m is not None} == med
     expected = {p for t, xs in vals.items() for p, v in xs if v < 0.8 * med[t]}
     assert {r.p_id for r in reports.underpriced_listings(spark, data_dir).collect()} == expected
+
+
+def test_price_drift_by_town(spark, case):
+    data_dir, _, valid = case
+    by_id = defaultdict(list)
+    for r in valid:
+        if r["precio"] is not None:
+            by_id[r["p_id"]].append(r)
+    groups = defaultdict(list)
+    for rs in by_id.values():
+        rs.sort(key=key)
+        for a, b in zip(rs, rs[1:]):
+            if a["precio"] != b["precio"]:
+                rel = (b["precio"] - a["precio"]) / a["precio"] if a["precio"] != 0 else None
+                groups[(b["poblacion"], b["fecha_crawl"].strftime("%Y-%m"))].append((rel, b["precio"] < a["precio"]))
+    expected = {}
+    for k, xs in groups.items():
+        rels = sorted(r for r, _ in xs if r is not None)
+        med = rels[math.ceil(len(rels) / 2) - 1] if rels else None
+        expected[k] = (len(xs), sum(d for _, d in xs), med)
+    got = {(r.poblacion, r.month): (r.changes, r.drops, r.median_change) for r in history.price_drift_by_town(spark, data_dir).collect()}
+    assert got == expected
