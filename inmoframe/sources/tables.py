@@ -183,6 +183,21 @@ def read_current(
     return reader.format(fmt).load(f"{table_dir}/{version}")
 
 
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written.
+
+    The count is observed during the write, so it costs no extra job.
+    """
+    from pyspark.sql import Observation
+
+    from inmoframe.session import run_folder
+
+    path = f"{run_folder(df.sparkSession, name)}/data"
+    seen = Observation(name)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared work folder and read it back.
 
