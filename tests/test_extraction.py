@@ -22,6 +22,7 @@ def render_card(href, title, price, details, description):
     )
 
 
+# Made-up listings for the round trips; the portal host and ids are invented.
 CARDS = [
     ("/inmueble/100000001/", "Piso en venta en calle Mayor, Centre, Mataró", "100.000", ["3 hab.", "70 m²"], "Piso luminoso & amplio."),
     ("https://m.portal-pisos.example/inmueble/100000002/", "Ático <de> lujo", "A consultar", [], "\n  Texto  \n"),
