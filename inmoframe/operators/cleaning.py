@@ -151,12 +151,16 @@ def storable_listings(cards: DataFrame, max_floor: int = 3) -> DataFrame:
     return to_snapshot_rows(validated.filter(F.col("reject_reason").isNull()))
 
 
-def valid_sightings(cards: DataFrame) -> DataFrame:
+def valid_sightings(cards: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Cleaned cards the store could hold (walk-up exclusion not applied).
 
     The validated rows are written once before the filter: a filter on a
     cleaned column would otherwise be pushed below the cleaning and make
-    every text rule run twice.
+    every text rule run twice. ``columns`` limits what is written (and
+    returned) to the cleaned columns a caller needs.
     """
-    validated = materialize(validate_listings(clean_listings(cards)), "valid_sightings")
+    validated = validate_listings(clean_listings(cards))
+    if columns is not None:
+        validated = validated.select(*columns, "reject_reason")
+    validated = materialize(validated, "valid_sightings")
     return validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")

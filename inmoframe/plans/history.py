@@ -23,6 +23,7 @@ from inmoframe.operators.reports import price_per_m2, rank_top
 from inmoframe.sources.tables import materialize, read_table
 
 SIGHTING_ORDER = ["fecha_crawl", "page_id", "card_pos"]
+FIRST_SIGHTING_COLUMNS = ["p_id", *SIGHTING_ORDER, "poblacion"]
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 
 
@@ -30,14 +31,14 @@ def _order_struct():
     return F.struct(*SIGHTING_ORDER)
 
 
-def valid_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid sightings of the card feed."""
+def valid_sightings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid sightings of the card feed (only ``columns`` when given)."""
     cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings", spread=True))
-    return cleaning.valid_sightings(cards)
+    return cleaning.valid_sightings(cards, columns)
 
 
 def listing_sighting_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = valid_sightings(spark, data_dir)
+    s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio"])
     return s.groupBy("p_id").agg(
         F.min("fecha_crawl").alias("first_seen"),
         F.max("fecha_crawl").alias("last_seen"),
@@ -50,8 +51,8 @@ def listing_sighting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of asking price between consecutive priced sightings of a listing."""
-    s = valid_sightings(spark, data_dir).filter(F.col("precio").isNotNull())
-    s = s.select("p_id", *SIGHTING_ORDER, "precio")
+    s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio"])
+    s = s.filter(F.col("precio").isNotNull())
     paired = with_previous(s, "p_id", SIGHTING_ORDER, ["precio"], "_prev")
     changed = paired.filter(
         F.col("_prev").isNotNull() & (F.col("_prev.precio") != F.col("precio"))
@@ -76,8 +77,8 @@ def price_drift_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     of the later sighting. ``median_change`` is the lower median of
     ``(new - old) / old`` over the month's changes in that town.
     """
-    s = valid_sightings(spark, data_dir).filter(F.col("precio").isNotNull())
-    s = s.select("p_id", *SIGHTING_ORDER, "precio", "poblacion")
+    s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio", "poblacion"])
+    s = s.filter(F.col("precio").isNotNull())
     paired = with_previous(s, "p_id", SIGHTING_ORDER, ["precio"], "_prev")
     changes = paired.filter(F.col("_prev").isNotNull() & (F.col("_prev.precio") != F.col("precio"))).select(
         F.concat_ws("|", F.col("poblacion"), F.date_format("fecha_crawl", "yyyy-MM")).alias("_group"),
@@ -99,7 +100,8 @@ def price_drift_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_price_m2_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = valid_sightings(spark, data_dir).withColumn("month", F.date_format("fecha_crawl", "yyyy-MM"))
+    s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio", "metros", "poblacion"])
+    s = s.withColumn("month", F.date_format("fecha_crawl", "yyyy-MM"))
     latest = s.groupBy("p_id", "month").agg(
         F.max_by(F.struct("poblacion", "precio", "metros"), _order_struct()).alias("_l")
     )
@@ -121,7 +123,7 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def new_listings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = first_sightings(valid_sightings(spark, data_dir))
+    first = first_sightings(valid_sightings(spark, data_dir, FIRST_SIGHTING_COLUMNS))
     return first.groupBy("day", "poblacion").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -136,7 +138,7 @@ def top_exposed_listings(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 def approx_distinct_listings_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings per town from a HyperLogLog++ sketch (mergeable, bounded memory)."""
-    s = valid_sightings(spark, data_dir)
+    s = valid_sightings(spark, data_dir, ["p_id", "poblacion"])
     return s.groupBy("poblacion").agg(
         F.approx_count_distinct("p_id", APPROX_RSD).alias("approx_listings")
     )

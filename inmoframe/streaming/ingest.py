@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inmoframe.operators import cleaning, extract, store
-from inmoframe.plans.history import first_sightings
+from inmoframe.plans.history import FIRST_SIGHTING_COLUMNS, first_sightings
 from inmoframe.sources import schemas, tables
 
 
@@ -127,7 +127,9 @@ def _new_listings_handler(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_version(batch_id)
-        sightings = cleaning.valid_sightings(extract.dedupe_cards(tables.spread_input(batch)))
+        sightings = cleaning.valid_sightings(
+            extract.dedupe_cards(tables.spread_input(batch)), FIRST_SIGHTING_COLUMNS
+        )
         incoming = first_sightings(sightings)
         empty_state = spark.createDataFrame([], _STATE_SCHEMA)
         empty_counts = spark.createDataFrame([], _COUNTS_SCHEMA)
