@@ -107,3 +107,19 @@ def test_reject_counts_stream(spark, small, tmp_path):
     got = ingest.reject_counts_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     expected = summarize_outcomes(cleaning.clean_listings(cards).select(cleaning.outcome().alias("outcome")))
     assert {(r.outcome, r.n) for r in got.collect()} == {(r.outcome, r.n) for r in expected.collect()}
+
+
+def test_page_stream_equals_batch_ingest(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.01")
+    pages = tables.read_table(spark, data_dir, "listing_pages")
+    base = tables.read_table(spark, data_dir, "listing_snapshot")
+    parts = land_in_files(pages, str(tmp_path / "staging"), 3, "landed_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, p in enumerate(parts + parts[1:2]):  # the middle file is delivered twice
+        os.symlink(p, landing / f"b{i}.parquet")
+    stream = ingest.read_stream(spark, str(landing), schemas.LISTING_PAGES, files_per_batch=1)
+    got = ingest.merge_stream(stream, base, str(tmp_path / "out"), str(tmp_path / "ckpt"), from_pages=True)
+    cards = extract.dedupe_cards(extract.extract_cards(pages))
+    expected = store.upsert_listings(base, cleaning.storable_listings(cards))
+    assert as_set(got) == as_set(expected)
