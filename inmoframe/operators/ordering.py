@@ -18,6 +18,8 @@ also keeps them fixed when a lost executor forces a recomputation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,39 @@ from inmoframe.sources.tables import materialize
 _PART, _LOCAL = "_part", "_local"
 
 
+# Upper bound on range partitions: keeps the per-partition tables small
+# enough to broadcast (one short row per partition).
+MAX_RANGE_PARTITIONS = 200_000
+
+
+def range_partition_count(df: DataFrame) -> int:
+    """Partitions for a range shuffle of ``df``, sized from the optimizer's estimate.
+
+    An explicitly numbered range shuffle is never split by adaptive
+    execution, so the count follows the estimated input size divided by the
+    advisory partition size, with the configured shuffle partitions as floor.
+    """
+    spark = df.sparkSession
+    floor = shuffle_partitions(spark)
+    target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // max(target, 1))))
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def _bytes(text: str) -> int:
+    """A Spark byte-size setting ('67108864b', '64m', '1g') in bytes."""
+    m = re.fullmatch(r"\s*([0-9]+)\s*([bkmgt]?)b?\s*", text.lower())
+    return int(m.group(1)) * _UNITS[m.group(2)] if m else 64 << 20
+
+
 def _sorted_by_range(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    n = num_partitions or range_partition_count(df)
     return (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
