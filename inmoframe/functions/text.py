@@ -91,11 +91,19 @@ def valid_listing_url_id(url, host: str) -> Column:
 _COMMA_RE = r"(?s)^(.*),(.*)\z"
 
 
+# Characters Python counts as word characters: letters, numbers (including
+# superscripts such as '²') and '_'. Java's \w differs (it leaves out '²'
+# and counts combining marks), so word starts are spelled out.
+_WORD_CHAR = r"[\p{L}\p{N}_]"
+
+
 def _word_split_re(word: str) -> str:
-    # First whole-word occurrence (case-insensitive, Unicode word rules) that is
-    # followed by white space and then at least one character with no line
-    # feed up to the end. (?d) makes '.' and '$' treat only '\n' as a line end.
-    return rf"(?iUd)^([\s\S]*?)\b{word}{WS}+(.+?)$"
+    # First whole-word occurrence (case-insensitive) that is followed by
+    # white space and then at least one character with no line feed up to
+    # the end. The white space after the word already ends it, so only its
+    # start needs a boundary. (?d) makes '.' and '$' treat only '\n' as a
+    # line end.
+    return rf"(?iUd)^([\s\S]*?)(?<!{_WORD_CHAR}){word}{WS}+(.+?)$"
 
 
 def split_title(title) -> Column:
