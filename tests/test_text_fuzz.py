@@ -63,3 +63,51 @@ def test_clean_name_matches_python_statement(spark):
     got = {r.i: r.n for r in df.select("i", X.clean_name(F.col("s")).alias("n")).collect()}
     bad = [(s, got[i], py_clean_name(s)) for i, s in enumerate(strings) if got[i] != py_clean_name(s)]
     assert not bad[:3]
+
+
+def test_detail_rules_match_python_statements(spark):
+    from pyrules import py_details
+
+    rnd = random.Random(23)
+    lists = [None, []]
+    for _ in range(1500):
+        lists.append([rnd.choice(generated(40, seed=rnd.randint(0, 10**6))[2:]) for _ in range(rnd.randint(0, 5))])
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(lists)], "i long, d array<string>")
+    rows = df.select(
+        "i",
+        X.classify_details(F.col("d")).alias("c"),
+        X.parse_area(X.area_text(F.col("d"))).alias("area"),
+        X.parse_rooms(X.rooms_text(F.col("d"))).alias("rooms"),
+        X.parse_floor(X.floor_text(F.col("d"))).alias("floor"),
+    ).collect()
+    bad = []
+    for r in rows:
+        area, rooms, floor, lift = py_details(lists[r.i])
+        import re
+
+        m = re.search(r"[0-9]+", floor)
+        expected = (
+            (area, rooms, floor, lift),
+            None if area == "" else py_int(area.replace("\n", "").replace(" m²", "")),
+            None if rooms == "" else py_int(rooms.replace("\n", "").replace("hab.", "")),
+            int(m.group()) if m else 0,
+        )
+        got = (tuple(r.c), r.area, r.rooms, r.floor)
+        if got != expected:
+            bad.append((lists[r.i], got, expected))
+    assert not bad[:3]
+
+
+def test_listing_ids_match_python_statement(spark):
+    rnd = random.Random(31)
+    segments = ["inmueble", "123456789", "12345678901", "?a=1", "", " 42 ", "x", "-7", "fotos", "99999999999999999999"]
+    urls = [None] + ["https://h/" + "/".join(rnd.choice(segments) for _ in range(rnd.randint(1, 4))) + rnd.choice(["", "/", "//"]) for _ in range(800)]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i long, u string")
+    got = {r.i: (r.a, r.b) for r in df.select("i", X.listing_id(F.col("u")).alias("a"), X.listing_id_penultimate(F.col("u")).alias("b")).collect()}
+    for i, u in enumerate(urls):
+        if u is None:
+            assert got[i] == (None, None)
+            continue
+        parts = u.split("/")
+        expected = (py_int(u.rstrip("/").split("/")[-1]), py_int(parts[-2]) if len(parts) >= 2 else None)
+        assert got[i] == expected, u
