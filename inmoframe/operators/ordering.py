@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from inmoframe.functions.timestamps import micros_since_epoch
 from inmoframe.operators.joins import bounded_broadcast
-from inmoframe.session import shuffle_partitions
 from inmoframe.sources.tables import materialize
 
 _PART, _LOCAL = "_part", "_local"
@@ -41,10 +40,11 @@ def range_partition_count(df: DataFrame) -> int:
 
     An explicitly numbered range shuffle is never split by adaptive
     execution, so the count follows the estimated input size divided by the
-    advisory partition size, with the configured shuffle partitions as floor.
+    advisory partition size, with the cluster's parallelism (its core count)
+    as floor so that every core has a part of the work.
     """
     spark = df.sparkSession
-    floor = shuffle_partitions(spark)
+    floor = spark.sparkContext.defaultParallelism
     target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
