@@ -1,0 +1,55 @@
+"""Connected components of a large link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from inmoframe.llm.storage import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node in ``links`` (columns ``a``, ``b``), named by its smallest node.
+
+    Alternates two steps that keep components whole: every node's larger
+    neighbours, then its smaller ones, are tied to the smallest node around
+    it. Links shrink to one star for each component in about log2(nodes)
+    rounds. Each round is written to the shared folder, and only its row count
+    and checksum reach the driver.
+    """
+    links, seen = links.where("a <> b").select("a", "b"), None
+    while True:
+        larger = _tie(links, "larger")
+        links, now = _stored_with_sum(_tie(larger, "smaller"))
+        if now == seen:
+            break
+        seen = now
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return ends.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _tie(links: DataFrame, side: str) -> DataFrame:
+    """Tie each node's neighbours on one side to the smallest node among it and its neighbours."""
+    if side == "larger":
+        around = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = around.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("centre"), F.least("a", "low").alias("low"))
+    tied = around.join(least, F.col("a") == F.col("centre"))
+    if side == "larger":
+        pairs = tied.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # A node that is itself the smallest around stays tied by its larger neighbours.
+        pairs = pairs.unionByName(tied.where("low < a").select("a", F.col("low").alias("b")))
+    else:
+        pairs = tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(tied.select("a", F.col("low").alias("b")))
+    return pairs.where("a <> b").distinct()
+
+
+def _stored_with_sum(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links written to the shared folder, with their number and an order-free checksum."""
+    seen = Observation()
+    watched = links.observe(
+        seen, F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("checksum")
+    )
+    table = stored(watched, "components")
+    return table, (seen.get["links"], seen.get["checksum"])
