@@ -28,7 +28,7 @@ LEAST_SHARE = 0.6
 LEAST_WORDS = 6
 # Characters of benchmark text that are sent to every executor at once. A larger benchmark is
 # searched for in several passes over the texts.
-SENT_CHARS = 32_000_000
+SENT_CHARS = 8_000_000
 
 _HIT = (
     T.StructType()
@@ -87,14 +87,14 @@ def _longest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
     return start, end - start, int(equal[start:end].sum())
 
 
-def _benchmark_parts(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
-    """The benchmark as indexes of bounded size."""
+def _benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    """The benchmark's (item_id, text) in parts of bounded size."""
     items = benchmark.select("item_id", text_column(benchmark).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-chars // SENT_CHARS)
     for part in range(parts):
         here = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield BenchmarkIndex([tuple(row) for row in here.toLocalIterator()])
+        yield [tuple(row) for row in here.collect()]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -106,13 +106,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     result, found = arrow_schema(_HIT), None
     texts = docs.select("doc_id", text_column(docs).alias("text"))
-    for index in _benchmark_parts(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
+    for items in _benchmark_parts(benchmark):
+        sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            index = BenchmarkIndex(sent.value)
             for batch in batches:
                 rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                yield record_batch([(doc_id, *hit) for doc_id, text in rows for hit in sent.value.overlaps(text)], result)
+                yield record_batch([(doc_id, *hit) for doc_id, text in rows for hit in index.overlaps(text)], result)
 
         part = texts.mapInArrow(search, _HIT)
         found = part if found is None else found.unionByName(part)
@@ -122,13 +123,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that overlap with no benchmark item, with their own columns. Shuffles nothing."""
     place = docs.columns.index("text")
-    for index in _benchmark_parts(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
+    for items in _benchmark_parts(benchmark):
+        sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            index = BenchmarkIndex(sent.value)
             for batch in batches:
                 texts = batch.column(place).to_pylist()
-                yield batch.filter(pa.array([not sent.value.overlaps(text or "") for text in texts], pa.bool_()))
+                yield batch.filter(pa.array([not index.overlaps(text or "") for text in texts], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inmoframe.llm import decontamination, quality, secrets
+from inmoframe.llm import conversations, decontamination, quality, secrets
 from inmoframe.llm import main_text as articles
 from inmoframe.llm import packing as packs
 from inmoframe.llm import similarity_join as similarity
 from inmoframe.llm import token_counts as counts
 from inmoframe.llm import token_files as files
+from inmoframe.llm import toxicity as toxic
 from inmoframe.sources.tables import spread_input, table_path
 
 
@@ -61,3 +62,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of similar texts and number of similar documents of every document."""
     return similarity.join_similar(table(spark, data_dir, "documents"))
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with legal turns."""
+    return conversations.format_chats(table(spark, data_dir, "conversations"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return toxic.score_toxicity(table(spark, data_dir, "documents"), labels)

@@ -132,4 +132,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
     names = docs.columns
     own = docs.select(F.struct(*names).alias("_row"), F.col("text"))
-    return measure(own).where(F.size(judge()) == 0).select(*[F.col("_row")[name].alias(name) for name in names])
+    # The row number keeps Spark from moving the filter below the measures, which would compute
+    # each of them once for every mention in the verdict.
+    judged = measure(own).select("_row", (F.size(judge()) == 0).alias("_good"), F.monotonically_increasing_id().alias("_row_number"))
+    kept = judged.where(F.col("_good") & (F.col("_row_number") >= 0))
+    return kept.select(*[F.col("_row")[name].alias(name) for name in names])

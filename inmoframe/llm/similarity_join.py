@@ -193,7 +193,7 @@ def similar_pairs(one: list[np.ndarray], two: list[np.ndarray], threshold: float
 
 def _verified(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """For each class the number of documents similar to it, and links that tie similar classes."""
-    groups = stored(components(_candidate_links(classes)), "candidate-groups")
+    groups = stored(components(stored(_candidate_links(classes), "candidate-links")), "candidate-groups")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = groups.join(sizes, "component").join(classes.select("class", "holder", "copies"), F.col("node") == F.col("class"))
     texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("holder")))
