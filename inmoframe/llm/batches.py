@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,11 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-# Rows handed on at once by the readers below: bounds the memory of one batch
-# of long texts without changing any result.
-TEXT_CHARS_PER_BATCH = 4_000_000
-
-
 def arrow_schema(schema: T.StructType) -> pa.Schema:
     """The Arrow form of a Spark schema, for building result batches."""
     return to_arrow_schema(schema)
@@ -33,6 +31,18 @@ def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
+def remembered(key: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, made once in each Python worker.
+
+    A worker serves many tasks, but functions that travel by value get fresh
+    globals with each of them, so what should last is kept in a module of its own.
+    """
+    memory = sys.modules.setdefault("inmoframe_worker_memory", ModuleType("inmoframe_worker_memory"))
+    if key not in (held := memory.__dict__.setdefault("held", {})):
+        held[key] = make()
+    return held[key]
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
     """Consecutive rows with equal first ``keys`` columns, as (key, rows).
 

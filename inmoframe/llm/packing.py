@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from inmoframe.llm.batches import arrow_schema, record_batch, sorted_groups, text_column
 from inmoframe.llm.storage import stored
-from inmoframe.llm.tokenizing import WordTokenizer, end_of_document, tokenizer_path
+from inmoframe.llm.tokenizing import end_of_document, word_tokenizer
 
 # Tasks whose leftovers are packed together.
 TASKS_PER_MERGE = 16
@@ -111,7 +111,7 @@ def pack_documents(
     placed_arrow, piece_arrow = arrow_schema(_PLACED), arrow_schema(_PIECE)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path(tokenizer, tokenizer_dir))
+        words = word_tokenizer(tokenizer, tokenizer_dir)
         task = TaskContext.get().partitionId()
         packer, made, rows, held = OpenSequences(capacity, open_sequences, least_cut), 0, [], 0
         for batch in batches:

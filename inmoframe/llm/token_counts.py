@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inmoframe.llm.batches import arrow_schema, record_batch, text_column
+from inmoframe.llm.batches import arrow_schema, record_batch, remembered, text_column
 from inmoframe.llm.tokenizing import BYTE_CHARACTERS, UNUSUAL, WORD_START, WordTokenizer, tokenizer_path
 
 CHUNK_CHARS = 1 << 16
 # Transitions and words remembered at once; beyond it they are compiled anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 _COUNTED = T.StructType().add("doc_id", "long").add("n_bytes", "long").add("n_tokens", "long")
 
@@ -204,7 +204,8 @@ def count_tokens(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokenize
     result = arrow_schema(_COUNTED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TextCounter(tokenizer_path(tokenizer, tokenizer_dir))
+        path = tokenizer_path(tokenizer, tokenizer_dir)
+        counter = remembered(("counter", path), lambda: TextCounter(path))
         for batch in batches:
             rows = zip(*[column.to_pylist() for column in batch.columns])
             yield record_batch([(doc_id, size, counter.count(text)) for doc_id, size, text in rows], result)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inmoframe.llm.batches import arrow_schema, record_batch, text_column
-from inmoframe.llm.tokenizing import WordTokenizer, end_of_document, tokenizer_path
+from inmoframe.llm.tokenizing import end_of_document, word_tokenizer
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.session import run_folder
 
@@ -107,7 +107,7 @@ def write_token_files(
     result = arrow_schema(_SEGMENT)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path(tokenizer, tokenizer_dir))
+        words = word_tokenizer(tokenizer, tokenizer_dir)
         file, first, held, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
 
         def segment() -> pa.RecordBatch:

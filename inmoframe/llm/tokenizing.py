@@ -20,6 +20,8 @@ from collections.abc import Iterator
 import regex
 from tokenizers import Tokenizer
 
+from inmoframe.llm.batches import remembered
+
 # The split of byte-level tokenizers that use the library's built-in pattern. Letters come first
 # because they are most frequent; no two alternatives before the last three start alike.
 BYTE_LEVEL_PATTERN = r" ?[\p{L}]+| ?[\p{N}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -37,7 +39,7 @@ BYTE_CHARACTERS = {byte: byte for byte in _PRINTED} | {
 }
 
 # Words remembered at once; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -124,6 +126,12 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[begin:]
 
 
+def word_tokenizer(name: str, folder: str | None = None) -> WordTokenizer:
+    """The tokenizer of a file, with the words this worker has met so far."""
+    path = tokenizer_path(name, folder)
+    return remembered(("tokenizer", path), lambda: WordTokenizer(path))
+
+
 def end_of_document(ids: bytes, end_id: int) -> bytes:
     """The ids with the document's end id behind them."""
     return ids + int(end_id).to_bytes(4, "little")
