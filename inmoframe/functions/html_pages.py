@@ -85,8 +85,8 @@ class PageReader(HTMLParser):
         self.pending: list[str] = []
         self.raw_depth = 0
         self.cards: list[Card] = []
-        self.card: Card | None = None
-        self.card_el: _Element | None = None
+        # Cards still open, innermost last: one may begin inside another that was not closed.
+        self.open_cards: list[tuple[Card, _Element]] = []
         self.next_href: str | None = None
         self.detail = DetailFields()
         self._detail_seen: set[str] = set()
@@ -95,6 +95,11 @@ class PageReader(HTMLParser):
         # Elements collecting all descendant text, with the setter to call.
         self.collectors: list[tuple[_Element, object]] = []
 
+    @property
+    def card(self) -> Card | None:
+        """The innermost open card."""
+        return self.open_cards[-1][0] if self.open_cards else None
+
     # -- text ---------------------------------------------------------------
 
     def handle_data(self, data):
@@ -193,9 +198,9 @@ class PageReader(HTMLParser):
             if href is not None:
                 self.next_href = href
         if self.want_cards:
-            if tag == "div" and CARD_CLASS in classes and self.card is None:
-                self.card = Card()
-                self.card_el = el
+            if tag == "div" and CARD_CLASS in classes:
+                self.cards.append(Card())
+                self.open_cards.append((self.cards[-1], el))
             elif self.card is not None:
                 card = self.card
                 if tag == "a" and "item-link" in classes and not card._saw_link:
@@ -251,10 +256,8 @@ class PageReader(HTMLParser):
                 card._price = None
             elif el is card._desc:
                 card._desc = None
-            if el is self.card_el:
-                self.cards.append(card)
-                self.card = None
-                self.card_el = None
+            if el is self.open_cards[-1][1]:
+                self.open_cards.pop()
 
 
 def read_page(html: str | None, want_cards=True, want_next=True, want_detail=False) -> PageReader:

@@ -1,71 +1,66 @@
 """The listing store: latest state per listing, merged set-wise.
 
-A merge is one aggregation keyed by ``p_id`` over the stored rows and the
-incoming valid rows: the row with the greatest ``(fecha_crawl, page_id,
-card_pos)`` supplies every column, NULLs included. Because the winner is an
-order-independent maximum, arrival order, late pages, batch boundaries and
-exact repeats cannot change the result, and merging the same feed twice is a
-no-op.
-
-``max_by`` aggregates partially on the map side, so a listing that appears
-on a large share of all cards (a sponsored one) is reduced to one candidate
-per input partition before the shuffle instead of landing in one task.
+A merge first reduces the incoming valid rows to one per ``p_id``: the row with
+the greatest ``(fecha_crawl, page_id, card_pos)``, every column of it, NULLs
+included. That row then replaces the stored one unless the stored one is newer.
+Because the winner is an order-independent maximum, arrival order, late pages,
+batch boundaries and exact repeats cannot change the result, and merging the
+same feed twice is a no-op.
+
+Stored ids are unique, so stored rows are only joined, never aggregated; against
+a day's small feed the join broadcasts the feed and leaves the snapshot where it
+is. ``max_by`` aggregates partially on the map side, so a listing that appears
+on a large share of all cards (a sponsored one) is reduced to one candidate per
+input partition before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inmoframe.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_VALUE_COLUMNS
-
-_STORED, _INCOMING = 0, 1
+from inmoframe.sources.schemas import SNAPSHOT_VALUE_COLUMNS
 
 
-def _tagged(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    cur = current.select(*SNAPSHOT_COLUMNS).withColumn("_src", F.lit(_STORED))
-    inc = incoming.select(*SNAPSHOT_COLUMNS).withColumn("_src", F.lit(_INCOMING))
-    return cur.unionByName(inc)
+def _order_key(row: str | None = None) -> Column:
+    prefix = f"{row}." if row else ""
+    return F.struct(*[F.col(prefix + name) for name in ("fecha_crawl", "page_id", "card_pos")])
 
 
-def _order_key():
-    # Ties on the ordering columns are exact repeats; an incoming copy wins
-    # over the stored one so that the choice is deterministic.
-    return F.struct("fecha_crawl", "page_id", "card_pos", "_src")
+def _values() -> Column:
+    return F.struct(*SNAPSHOT_VALUE_COLUMNS)
 
 
-def _values():
-    return F.struct(*SNAPSHOT_VALUE_COLUMNS)
+def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each listing's stored row, winning row and number of incoming rows."""
+    latest = incoming.groupBy("p_id").agg(
+        F.max_by(_values(), _order_key()).alias("_new"), F.count(F.lit(1)).alias("sightings")
+    )
+    stored = current.select("p_id", _values().alias("_stored"))
+    # On equal keys both rows are copies of one card; the incoming copy is taken.
+    newer = F.col("_new").isNotNull() & (_order_key("_new") >= _order_key("_stored"))
+    known = stored.join(latest, "p_id", "left").select(
+        "p_id",
+        "_stored",
+        F.when(newer, F.col("_new")).otherwise(F.col("_stored")).alias("_w"),
+        F.coalesce("sightings", F.lit(0)).cast("long").alias("sightings"),
+    )
+    added = latest.join(current.select("p_id"), "p_id", "left_anti").select(
+        "p_id", F.lit(None).cast(stored.schema["_stored"].dataType).alias("_stored"), F.col("_new").alias("_w"), "sightings"
+    )
+    return known.unionByName(added)
 
 
 def upsert_listings(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """New snapshot: insert unseen ids, overwrite known ones by the latest row."""
-    merged = (
-        _tagged(current, incoming)
-        .groupBy("p_id")
-        .agg(F.max_by(_values(), _order_key()).alias("_w"))
-    )
-    return merged.select("p_id", *[F.col(f"_w.{c}").alias(c) for c in SNAPSHOT_VALUE_COLUMNS])
+    return _merged(current, incoming).select("p_id", *[F.col(f"_w.{c}").alias(c) for c in SNAPSHOT_VALUE_COLUMNS])
 
 
 def merge_change_log(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per merged listing: inserted, updated or unchanged, and its incoming row count.
-
-    Computed in the same single aggregation as the merge: the stored row and
-    the winner are both kept per id and compared NULL-safely.
-    """
-    agg = (
-        _tagged(current, incoming)
-        .groupBy("p_id")
-        .agg(
-            F.max_by(_values(), _order_key()).alias("_w"),
-            F.max(F.when(F.col("_src") == _STORED, _values())).alias("_stored"),
-            F.count(F.when(F.col("_src") == _INCOMING, F.lit(1))).alias("sightings"),
-        )
-    )
+    """Per merged listing: inserted, updated or unchanged, and its incoming row count."""
     change = (
         F.when(F.col("_stored").isNull(), F.lit("inserted"))
         .when(~F.col("_w").eqNullSafe(F.col("_stored")), F.lit("updated"))
         .otherwise(F.lit("unchanged"))
     )
-    return agg.select("p_id", change.alias("change"), "sightings")
+    return _merged(current, incoming).select("p_id", change.alias("change"), "sightings")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from inmoframe.functions import text
 from inmoframe.operators import cleaning, extract
-from inmoframe.sources.tables import read_table
+from inmoframe.session import run_folder
+from inmoframe.sources.tables import materialize, read_table
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,8 @@ def legal_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(_cards(spark, data_dir))
+    """Typed listing rows of all cards, kept in a run folder for the steps that follow."""
+    return materialize(cleaning.clean_listings(_cards(spark, data_dir)), "clean_listings")
 
 
 def exclude_walkups(spark: SparkSession, data_dir: str, max_floor: int = 3) -> DataFrame:
@@ -124,8 +126,17 @@ def exclude_walkups(spark: SparkSession, data_dir: str, max_floor: int = 3) -> D
 
 
 def validate_listings(spark: SparkSession, data_dir: str, max_floor: int = 3) -> DataFrame:
-    kept = cleaning.exclude_walkups(cleaning.clean_listings(_cards(spark, data_dir)), max_floor)
-    return cleaning.validate_listings(kept)
+    return validated_outputs(clean_listings(spark, data_dir), run_folder(spark, "validate_listings"), max_floor)
+
+
+def validated_outputs(cleaned: DataFrame, folder: str, max_floor: int = 3) -> DataFrame:
+    """Write cleaned rows to ``folder/valid`` and ``folder/rejects`` and return both together."""
+    spark = cleaned.sparkSession
+    rows = cleaning.validate_listings(cleaning.exclude_walkups(cleaned, max_floor))
+    reads = spark.read.schema(rows.schema)
+    rows.where(F.col("reject_reason").isNull()).write.mode("errorifexists").parquet(f"{folder}/valid")
+    rows.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/rejects")
+    return reads.parquet(f"{folder}/valid").unionByName(reads.parquet(f"{folder}/rejects"))
 
 
 def reject_summary(spark: SparkSession, data_dir: str, max_floor: int = 3) -> DataFrame:

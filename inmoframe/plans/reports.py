@@ -85,7 +85,8 @@ def histogram(spark: SparkSession, data_dir: str, column: str = "habitaciones",
 
 def price_m2_dashboard(spark: SparkSession, data_dir: str, town: str = DEFAULT_TOWN) -> DataFrame:
     """One point per listing of ``town``: price per m2 in whole-table month order."""
-    ordered = reports.month_ordinals(_snapshot(spark, data_dir))
+    narrow = _snapshot(spark, data_dir).select("p_id", "fecha_crawl", "poblacion", "precio", "metros")
+    ordered = reports.month_ordinals(narrow)
     kept = ordered.filter((F.col("poblacion") == F.lit(town)) & (F.col("metros") > 0))
     return kept.select(
         F.col("ordinal").cast("long").alias("ordinal"),

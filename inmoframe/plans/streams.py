@@ -1,6 +1,6 @@
 """Streaming jobs over the stored tables.
 
-Each job streams one table file of ``data_dir`` (a landing folder holding
+Each job streams one table of ``data_dir``, a file or a folder of files (a landing folder holding
 more files works the same way, one or more files per batch), keeps its
 checkpoint and versioned outputs in a fresh run folder under the shared work
 folder, and returns the result published after the last batch.
@@ -17,9 +17,9 @@ from inmoframe.streaming import ingest
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    return ingest.read_stream(
-        spark, data_dir, schemas.TABLE_SCHEMAS[table], f"{table}.parquet", files_per_batch
-    )
+    # As a pattern, the path matches a table stored as one file as well as a folder of part files.
+    path = f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
+    return ingest.read_stream(spark, path, schemas.TABLE_SCHEMAS[table], files_per_batch=files_per_batch)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ CARD_SIGHTINGS = T.StructType(
 )
 
 # Raw cards as extraction produces them: the same shape as the sightings feed.
-RAW_CARDS = CARD_SIGHTINGS
+RAW_CARDS = T.StructType(list(CARD_SIGHTINGS.fields))
 
 LISTING_SNAPSHOT = T.StructType(
     [
@@ -156,3 +156,6 @@ CLEANED_COLUMNS = [
     "descripcion",
     "estatus",
 ]
+
+# Text columns of the snapshot that are never NULL.
+SNAPSHOT_TEXTS = ["nombre", "poblacion", "url", "descripcion", "estatus"]

@@ -65,13 +65,16 @@ def scan_listings(
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return (
+        rows = (
             reader.option("header", "true")
             .option("multiLine", "true")
             .option("escape", '"')
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(path)
         )
+        # CSV writes an empty text like a missing one; these columns are never missing.
+        texts = {name: F.when(F.col(name).isNull(), "").otherwise(F.col(name)) for name in schemas.SNAPSHOT_TEXTS}
+        return rows.withColumns(texts)
     raise ValueError(f"unknown snapshot format: {fmt}")
 
 
@@ -154,11 +157,16 @@ def write_version(
 ) -> str:
     """Write ``df`` as a new version folder and publish it once committed.
 
-    A version folder is never overwritten: a replay of a committed version
-    only re-publishes it, and a folder left half-written by a failed attempt
-    is left alone while the data goes to a fresh sibling folder.
+    A version folder is never overwritten. A version that was published before
+    stays as it is, and so does what is current: replaying an old batch does not
+    bring its state back. A folder left half-written by a failed attempt is left
+    alone while the data goes to a fresh sibling folder.
     """
     spark = df.sparkSession
+    if publish_when_done:
+        for done in published_versions(spark, table_dir):
+            if done == version or done.startswith(f"{version}-"):
+                return f"{table_dir}/{done}"
     name = version
     if path_exists(spark, f"{table_dir}/{name}"):
         if not path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):

@@ -33,17 +33,13 @@ def read_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    file_pattern: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A file stream of Parquet data with a declared schema.
 
-    ``path`` is a landing folder; ``file_pattern`` limits it to matching file
-    names (for instance one table file in a folder of tables).
+    ``path`` is a landing folder or a pattern of files and folders.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(path)

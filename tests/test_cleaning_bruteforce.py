@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyrules import py_clean
+from listing_rules import cleaned_row
 
 from inmoframe.plans import cards as card_jobs
 from inmoframe.sources.tables import read_table
@@ -20,7 +20,7 @@ from inmoframe.sources.tables import read_table
 def test_clean_listings_matches_python_rules(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     raw = read_table(spark, data_dir, "card_sightings").collect()
-    expected = sorted((py_clean(c) for c in raw), key=repr)
+    expected = sorted((cleaned_row(c) for c in raw), key=repr)
     got = sorted((tuple(r) for r in card_jobs.clean_listings(spark, data_dir).collect()), key=repr)
     assert len(got) == len(expected)
     mismatches = [(g, e) for g, e in zip(got, expected) if g != e]

@@ -30,6 +30,16 @@ CARDS = [
 ]
 
 
+def test_every_card_is_found_when_one_opens_inside_another():
+    whole = [render_card(*card) for card in CARDS]
+    unclosed = whole[0].replace("</div></article>", "</article>")
+    nested = whole[0].replace("</div></article>", whole[1] + "</div></article>")
+    for page, links in ((unclosed + whole[1] + whole[2], [0, 1, 2]), (nested + whole[2], [0, 1, 2])):
+        found = page_cards(PAGE_URL, page)
+        assert [card.title for card in found] == [CARDS[k][1] for k in links]
+        assert [card.price_text for card in found] == [CARDS[k][2] for k in links]
+
+
 def test_cards_round_trip():
     # Card markup quoted in a script and inside a comment is not a card.
     page = (

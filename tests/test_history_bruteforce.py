@@ -7,7 +7,7 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyrules import py_clean
+from listing_rules import cleaned_row
 
 from inmoframe.plans import cards as card_jobs
 from inmoframe.plans import history, reports, store
@@ -37,7 +37,7 @@ def walkup(r):
 def case(request, spark, data_root):
     data_dir = os.path.join(data_root, request.param)
     raw = read_table(spark, data_dir, "card_sightings").collect()
-    rows = [dict(zip(COLS, py_clean(c))) for c in raw]
+    rows = [dict(zip(COLS, cleaned_row(c))) for c in raw]
     distinct = {(r["page_id"], r["card_pos"]): r for r in rows}.values()
     valid = [r for r in distinct if reason(r) is None]
     return data_dir, rows, valid

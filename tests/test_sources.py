@@ -14,10 +14,7 @@ def test_snapshot_csv_export_reads_back_with_declared_types(spark, data_root, tm
     tables.write_snapshot_csv(snap, out)
     back = tables.scan_listings(spark, out, fmt="csv")
     assert back.schema == schemas.LISTING_SNAPSHOT
-    # CSV has no way to tell an empty text from a missing one; compare with that folded.
-    def fold(r):
-        return tuple("" if v is None else v for v in r)
-    assert sorted(map(fold, back.collect()), key=repr) == sorted(map(fold, snap.collect()), key=repr)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, snap.collect()), key=repr)
 
 
 def test_versions_publish_and_replay(spark, tmp_path):
@@ -27,8 +24,10 @@ def test_versions_publish_and_replay(spark, tmp_path):
     tables.write_version(df1, table_dir, "batch-000000000000")
     tables.write_version(df2, table_dir, "batch-000000000001")
     assert [r.x for r in tables.read_current(spark, table_dir).collect()] == [2]
-    # A replay of a committed version only re-publishes it; its data stays.
+    # A replay of a published version changes neither its data nor what is current.
     tables.write_version(df1, table_dir, "batch-000000000001")
     assert [r.x for r in tables.read_current(spark, table_dir).collect()] == [2]
+    tables.write_version(df1, table_dir, "batch-000000000000")
+    assert [r.x for r in tables.read_current(spark, table_dir).collect()] == [2]
     assert tables.latest_version_before(spark, table_dir, "batch-000000000001") == "batch-000000000000"
     assert tables.latest_version_before(spark, table_dir, "batch-000000000000") is None

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 from inmoframe.operators import cleaning, store
+from inmoframe.plans import cards
+from inmoframe.sources import tables
 from inmoframe.sources.schemas import LISTING_SNAPSHOT
 
 T0 = dt.datetime(2025, 6, 1, 12, 0, 0)
@@ -77,3 +79,21 @@ def test_excluded_or_rejected_cards_change_nothing(spark):
     assert merged == as_dict(current)
     outcomes = sorted(r[0] for r in cleaning.clean_listings(cards).select(cleaning.outcome()).collect())
     assert outcomes == ["bad_id", "excluded_walkup", "int_range", "too_long"]
+
+
+def test_merge_does_not_aggregate_stored_rows(spark, sf001):
+    current = tables.read_table(spark, sf001, "listing_snapshot")
+    merged = store.upsert_listings(current, current.where("p_id % 2 = 0"))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    joins = plan.count("Join")
+    assert joins == 2 and plan.count("Aggregate") <= 2  # the feed, for updates and for new ids
+
+
+def test_validated_rows_are_written_apart(spark, sf001, tmp_path):
+    cleaned = cleaning.clean_listings(tables.read_table(spark, sf001, "card_sightings"))
+    both = cards.validated_outputs(cleaned, str(tmp_path))
+    expected = cleaning.validate_listings(cleaning.exclude_walkups(cleaned))
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, expected.collect()))
+    valid, rejects = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("valid", "rejects"))
+    assert valid.where("reject_reason is not null").isEmpty() and rejects.where("reject_reason is null").isEmpty()
+    assert valid.count() + rejects.count() == expected.count()

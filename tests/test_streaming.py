@@ -7,8 +7,12 @@ import os
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from inmoframe.operators import cleaning, extract, store
+from inmoframe.plans import cards as card_jobs
+from inmoframe.plans import history, streams
+from inmoframe.plans import store as store_jobs
 from inmoframe.plans.cards import summarize_outcomes
 from inmoframe.plans.history import first_sightings
 from inmoframe.sources import schemas, tables
@@ -78,6 +82,33 @@ def test_replayed_batch_leaves_output_unchanged(spark, small, tmp_path):
     assert as_set(tables.read_current(spark, f"{out}/snapshot", schemas.LISTING_SNAPSHOT)) == published
     handle(first, 0)  # even an older batch replayed builds on its own predecessor
     assert as_set(spark.read.parquet(f"{out}/snapshot/batch-000000000001")) == published
+    assert as_set(tables.read_current(spark, f"{out}/snapshot", schemas.LISTING_SNAPSHOT)) == published
+
+
+def test_replayed_batch_leaves_new_listing_counts_unchanged(spark, small, tmp_path):
+    cards = tables.read_table(spark, small, "card_sightings")
+    handle = ingest._new_listings_handler(str(tmp_path))
+    parts = [cards.filter(F.col("page_id") % 2 == part) for part in (0, 1)]
+    handle(parts[0], 0)
+    handle(parts[1], 1)
+    counts = as_set(tables.read_current(spark, f"{tmp_path}/counts"))
+    handle(parts[0], 0)
+    assert as_set(tables.read_current(spark, f"{tmp_path}/counts")) == counts
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (streams.card_stream_upsert, store_jobs.upsert_listings),
+        (streams.incremental_ingest, store_jobs.daily_crawl_ingest),
+        (streams.new_listings_stream, history.new_listings_by_day),
+        (streams.stream_reject_counts, card_jobs.reject_summary),
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path, stream, batch):
+    for name in ("card_sightings", "listing_pages", "listing_snapshot"):
+        tables.read_table(spark, small, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert as_set(stream(spark, str(tmp_path))) == as_set(batch(spark, small))
 
 
 def test_new_listings_stream_with_late_cards(spark, small, tmp_path):
@@ -88,7 +119,7 @@ def test_new_listings_stream_with_late_cards(spark, small, tmp_path):
     landing.mkdir()
     for i, p in enumerate(parts):
         os.symlink(p, landing / f"b{i}.parquet")
-    schema = schemas.CARD_SIGHTINGS.add("_neg", "long")
+    schema = StructType([*schemas.CARD_SIGHTINGS.fields, StructField("_neg", LongType())])
     stream = ingest.read_stream(spark, str(landing), schema, files_per_batch=1).drop("_neg")
     got = ingest.new_listings_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     batch = first_sightings(cleaning.valid_sightings(extract.dedupe_cards(cards)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyrules import py_clean_name, py_int, py_smooth, py_split_title, py_status
+from listing_rules import TITLES, name_and_town, one_line, status_of, tidy_name, whole_number
 from pyspark.sql import functions as F
 
 from inmoframe.functions import text as X
@@ -42,13 +42,13 @@ def test_rules_match_python_statements(spark):
     mismatches = []
     for r in rows:
         s = strings[r.i]
-        name, town = py_split_title(s)
+        name, town = name_and_town(s)
         expected = (
             (name, town),
-            py_smooth(s),
-            py_int(s),
-            None if s is None else py_int(s.replace("$", "").replace(".", "")),
-            py_status(py_smooth(s)),
+            one_line(s),
+            whole_number(s),
+            None if s is None else whole_number(s.replace("$", "").replace(".", "")),
+            status_of(one_line(s)),
             None if s is None else s.strip(),
         )
         got = ((r.t.nombre, r.t.poblacion), r.smooth, r.int, r.price, r.status, r.strip)
@@ -61,12 +61,12 @@ def test_clean_name_matches_python_statement(spark):
     strings = [s for s in generated(1500, seed=5) if s is not None]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(strings)], "i long, s string")
     got = {r.i: r.n for r in df.select("i", X.clean_name(F.col("s")).alias("n")).collect()}
-    bad = [(s, got[i], py_clean_name(s)) for i, s in enumerate(strings) if got[i] != py_clean_name(s)]
+    bad = [(s, got[i], tidy_name(s)) for i, s in enumerate(strings) if got[i] != tidy_name(s)]
     assert not bad[:3]
 
 
 def test_detail_rules_match_python_statements(spark):
-    from pyrules import py_details
+    from listing_rules import sorted_details
 
     rnd = random.Random(23)
     lists = [None, []]
@@ -82,14 +82,14 @@ def test_detail_rules_match_python_statements(spark):
     ).collect()
     bad = []
     for r in rows:
-        area, rooms, floor, lift = py_details(lists[r.i])
+        area, rooms, floor, lift = sorted_details(lists[r.i])
         import re
 
         m = re.search(r"[0-9]+", floor)
         expected = (
             (area, rooms, floor, lift),
-            None if area == "" else py_int(area.replace("\n", "").replace(" m²", "")),
-            None if rooms == "" else py_int(rooms.replace("\n", "").replace("hab.", "")),
+            None if area == "" else whole_number(area.replace("\n", "").replace(" m²", "")),
+            None if rooms == "" else whole_number(rooms.replace("\n", "").replace("hab.", "")),
             int(m.group()) if m else 0,
         )
         got = (tuple(r.c), r.area, r.rooms, r.floor)
@@ -109,5 +109,9 @@ def test_listing_ids_match_python_statement(spark):
             assert got[i] == (None, None)
             continue
         parts = u.split("/")
-        expected = (py_int(u.rstrip("/").split("/")[-1]), py_int(parts[-2]) if len(parts) >= 2 else None)
+        expected = (whole_number(u.rstrip("/").split("/")[-1]), whole_number(parts[-2]) if len(parts) >= 2 else None)
         assert got[i] == expected, u
+
+
+def test_title_examples():
+    assert {title: name_and_town(title) for title in TITLES} == TITLES
