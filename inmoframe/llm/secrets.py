@@ -131,10 +131,10 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     that share an id must also share their text.
     """
     found = scan_secrets(docs, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    marked = docs.join(found.select(F.col("doc_id").alias("_holder"), "spans"), F.col("doc_id").eqNullSafe(F.col("_holder")), "left")
+    marked = docs.join(found.select(F.col("doc_id").alias("_holder"), F.col("spans").alias("_spans")), F.col("doc_id").eqNullSafe(F.col("_holder")), "left")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
     walked = F.aggregate(
-        "spans",
+        "_spans",
         start,
         lambda state, span: F.when(span["start"] < state["at"], F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done")))
         .otherwise(
@@ -149,7 +149,7 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
         ),
         lambda state: F.concat(state["done"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.lit(2**31 - 1))),
     )
-    clean = marked.withColumn("text", F.when(F.col("spans").isNotNull(), walked).otherwise(F.col("text")))
+    clean = marked.withColumn("text", F.when(F.col("_spans").isNotNull(), walked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)

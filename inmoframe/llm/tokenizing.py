@@ -39,7 +39,7 @@ BYTE_CHARACTERS = {byte: byte for byte in _PRINTED} | {
 }
 
 # Words remembered at once; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_100_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,7 +55,8 @@ def usual_pattern(pattern: str) -> re.Pattern:
     latin = "".join(map(chr, [*range(0x2B0), *range(0x2C60, 0x2C80)]))  # with their lower-case forms
     for name in (r"\p{L}", r"\p{N}"):
         pattern = pattern.replace(name, re.escape("".join(regex.findall(name, latin))))
-    return re.compile(pattern)
+    # Nothing follows a run of one class, so it never has to give characters back.
+    return re.compile(pattern.replace("]+", "]++"))
 
 
 def id_bytes(ids: list[int]) -> bytes:
