@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 # Words remembered at once; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _WORD = re.compile(r"\w+")
 
 
