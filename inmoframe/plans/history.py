@@ -136,6 +136,26 @@ def top_exposed_listings(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return ranked.select("rank", "p_id", "cards", (F.col("cards") / total).alias("share"))
 
 
+def sponsored_exposure_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per result page, how many of its card slots show the listing with most slots of all."""
+    cards = read_table(spark, data_dir, "card_sightings", spread=True)
+    slots = extract.dedupe_cards(cards.select("page_id", "card_pos", "fetched_at", "url")).select(
+        "page_id", "fetched_at", text.listing_id(F.col("url")).alias("p_id")
+    )
+    shown = slots.where(F.col("p_id").isNotNull()).groupBy("p_id").agg(F.count(F.lit(1)).alias("cards"))
+    leader = shown.orderBy(F.col("cards").desc(), "p_id").first()
+    p_id = F.lit(leader.p_id if leader else None).cast("long")
+    pages = slots.groupBy("page_id").agg(
+        F.min("fetched_at").alias("fetched_at"),
+        F.count(F.lit(1)).alias("cards"),
+        F.count(F.when(F.col("p_id") == p_id, 1)).alias("sponsored_cards"),
+    )
+    return pages.select(
+        "page_id", "fetched_at", p_id.alias("p_id"), "cards", "sponsored_cards",
+        (F.col("sponsored_cards") / F.col("cards")).alias("share"),
+    )
+
+
 def approx_distinct_listings_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings per town from a HyperLogLog++ sketch (mergeable, bounded memory)."""
     s = valid_sightings(spark, data_dir, ["p_id", "poblacion"])
