@@ -32,9 +32,15 @@ def _order_struct():
 
 
 def valid_sightings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct valid sightings of the card feed (only ``columns`` when given)."""
-    cards = extract.dedupe_cards(read_table(spark, data_dir, "card_sightings", spread=True))
-    return cleaning.valid_sightings(cards, columns)
+    """Distinct valid sightings of the card feed (only ``columns`` when given).
+
+    Cards are cleaned where they are read; only the columns asked for are
+    shuffled to take a repeated card once.
+    """
+    cards = read_table(spark, data_dir, "card_sightings", spread=True)
+    needed = None if columns is None else list(dict.fromkeys([*columns, "page_id", "card_pos"]))
+    once = cleaning.valid_sightings(cards, needed).dropDuplicates(["page_id", "card_pos"])
+    return once if columns is None else once.select(*columns)
 
 
 def listing_sighting_history(spark: SparkSession, data_dir: str) -> DataFrame:
