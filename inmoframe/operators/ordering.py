@@ -88,6 +88,20 @@ def _partition_table_window() -> Window:
     return Window.orderBy(_PART)
 
 
+def _offsets(tagged: DataFrame) -> DataFrame:
+    """Per range partition, the number of rows in all earlier ones."""
+    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(
+        _PART,
+        F.coalesce(
+            F.sum("_n").over(
+                _partition_table_window().rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+
+
 def global_positions(
     df: DataFrame, order: list[Column], pos_col: str = "_pos", num_partitions: int | None = None
 ) -> DataFrame:
@@ -99,18 +113,8 @@ def global_positions(
     an unspecified order among themselves.
     """
     s = _tagged_by_range(df, order, num_partitions, with_local=True)
-    counts = s.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        _PART,
-        F.coalesce(
-            F.sum("_n").over(
-                _partition_table_window().rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
     return (
-        s.join(F.broadcast(offsets), _PART, "inner")
+        s.join(F.broadcast(_offsets(s)), _PART, "inner")
         .withColumn(pos_col, F.col("_offset") + F.col(_LOCAL))
         .drop(_PART, _LOCAL, "_offset")
     )
@@ -123,16 +127,20 @@ def with_previous(
     carry: list[str],
     prev_col: str = "_prev",
     num_partitions: int | None = None,
+    pos_col: str | None = None,
 ) -> DataFrame:
     """Add ``prev_col``: the previous row of the same ``key`` in ``order``, as a struct.
 
     The struct holds ``key`` and the ``carry`` columns; it is NULL for a key's
     first row. Rows are range-partitioned on ``(key, *order)``, so one key's
     rows may span several partitions; the first row of each partition takes
-    the last row of the nearest earlier non-empty partition.
+    the last row of the nearest earlier non-empty partition. ``pos_col``, if
+    named, takes each row's position in the whole order, as in ``global_positions``.
     """
     cols = [key, *order]
-    s = _tagged_by_range(df, [F.col(c) for c in cols], num_partitions)
+    s = _tagged_by_range(df, [F.col(c) for c in cols], num_partitions, with_local=pos_col is not None)
+    if pos_col is not None:
+        s = s.join(F.broadcast(_offsets(s)), _PART).withColumn(pos_col, F.col("_offset") + F.col(_LOCAL)).drop("_offset", _LOCAL)
     row = F.struct(*[F.col(c) for c in [key, *carry]])
     tails = s.groupBy(_PART).agg(F.max_by(row, F.struct(*cols)).alias("_tail"))
     tails = tails.select(
@@ -147,6 +155,30 @@ def with_previous(
     ).drop("_lag", "_tail", _PART)
 
 
+def equal_runs(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """The first row of every run of a key's consecutive rows that are equal in ``value``.
+
+    Adds ``run`` (1, 2, ... per key), ``run_rows`` (rows in the run) and ``next_start``
+    (the first ``order`` column of the key's next run, NULL for its last).
+    """
+    rows = with_previous(df, key, order, [value], "_prev", pos_col="_pos")
+    starts = rows.where(F.col("_prev").isNull() | ~F.col(f"_prev.{value}").eqNullSafe(F.col(value))).drop("_prev")
+    starts = global_positions(starts, [F.col("_pos")], "_run")
+    # Runs are numbered over all keys, so a run finds the next one by number, however many its key has.
+    following = starts.select(
+        (F.col("_run") - 1).alias("_run"), F.col("_pos").alias("_end"),
+        F.col(key).alias("_next_key"), F.col(order[0]).alias("_next_start"),
+    )
+    first = starts.groupBy(key).agg(F.min("_run").alias("_first"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return starts.join(following, "_run", "left").join(first, key).select(
+        *df.columns,
+        (F.col("_run") - F.col("_first") + 1).alias("run"),
+        (F.coalesce("_end", total) - F.col("_pos")).alias("run_rows"),
+        F.when(F.col("_next_key") == F.col(key), F.col("_next_start")).alias("next_start"),
+    )
+
+
 def with_running_max_before(
     df: DataFrame,
     order_col: str,

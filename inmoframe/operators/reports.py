@@ -52,6 +52,16 @@ def search_listings(
     return kept.join(bounded_broadcast(towns.select("town_key").distinct()), "town_key", "left_semi")
 
 
+def search_alerts(before: DataFrame, after: DataFrame, towns: DataFrame) -> DataFrame:
+    """Listings of ``after`` that match the search and did not in ``before`` ("entered"), or cost more then ("cheaper")."""
+    matched = search_listings(before, towns).select("p_id", F.lit(True).alias("_matched"))
+    stored = before.select("p_id", F.col("precio").alias("old_precio"))
+    found = search_listings(after, towns).select("p_id", "precio", "metros", "poblacion", "url", "estatus")
+    reason = F.when(F.col("_matched").isNull(), "entered").when(F.col("old_precio") > F.col("precio"), "cheaper")
+    compared = found.join(stored, "p_id", "left").join(matched, "p_id", "left").withColumn("reason", reason)
+    return compared.where(F.col("reason").isNotNull()).drop("_matched")
+
+
 def price_per_m2(precio="precio", metros="metros"):
     return F.try_divide(F.col(precio).cast("double"), F.col(metros).cast("double"))
 

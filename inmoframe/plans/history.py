@@ -16,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmoframe.functions import text
+from inmoframe.functions.timestamps import micros_since_epoch
 from inmoframe.operators import cleaning, extract
 from inmoframe.operators.joins import bounded_broadcast
-from inmoframe.operators.ordering import lower_median_per_group, with_previous
+from inmoframe.operators.ordering import equal_runs, lower_median_per_group, with_previous
 from inmoframe.operators.reports import price_per_m2, rank_top
+from inmoframe.sources.schemas import LISTING_SNAPSHOT
 from inmoframe.sources.tables import materialize, read_table
 
 SIGHTING_ORDER = ["fecha_crawl", "page_id", "card_pos"]
 FIRST_SIGHTING_COLUMNS = ["p_id", *SIGHTING_ORDER, "poblacion"]
+CONTENT_COLUMNS = [
+    "nombre", "precio", "metros", "habitaciones", "planta", "ascensor", "poblacion", "url", "descripcion", "estatus"
+]
+DAY_MICROS = 86_400_000_000
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 
 
@@ -105,6 +111,48 @@ def price_drift_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each listing was advertised in, with the period it held.
+
+    States are compared by a digest, so texts stay out of the sorting; each
+    version then takes its texts from the card it began with.
+    """
+    cards = cleaning.valid_sightings(read_table(spark, data_dir, "card_sightings", spread=True))
+    digest = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
+    sighted = cards.select("p_id", *SIGHTING_ORDER, digest.alias("content")).dropDuplicates(["page_id", "card_pos"])
+    runs = equal_runs(sighted, "p_id", SIGHTING_ORDER, "content").drop("p_id", "content")
+    texts = cards.drop("fecha_crawl")
+    began = runs.join(texts, ["page_id", "card_pos"]).dropDuplicates(["page_id", "card_pos"])
+    return began.select(
+        "p_id",
+        F.col("run").alias("version"),
+        F.col("fecha_crawl").alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
+        F.col("run_rows").alias("sightings"),
+        *[F.col(name).cast(LISTING_SNAPSHOT[name].dataType) for name in CONTENT_COLUMNS],
+    )
+
+
+def time_on_market_by_town(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Per town, how many listings are gone (unseen for ``days`` days) and how long those were advertised."""
+    sightings = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "poblacion"])
+    seen = sightings.groupBy("p_id").agg(
+        F.min("fecha_crawl").alias("first_seen"),
+        F.max("fecha_crawl").alias("last_seen"),
+        F.max_by("poblacion", _order_struct()).alias("poblacion"),
+    )
+    seen = materialize(seen, "time_on_market")
+    newest = seen.select(F.max("last_seen")).scalar()
+    gone = F.col("last_seen") < newest - F.make_dt_interval(F.lit(days))
+    lasted = F.floor((micros_since_epoch(F.col("last_seen")) - micros_since_epoch(F.col("first_seen"))) / DAY_MICROS)
+    # Whole days are few distinct values, so the exact median stays small in memory.
+    return seen.withColumns({"gone": gone, "lasted": F.when(gone, lasted)}).groupBy("poblacion").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("gone"), 1)).alias("n_gone"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lasted)").cast("long").alias("median_days"),
+    )
+
+
 def monthly_price_m2_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio", "metros", "poblacion"])
     s = s.withColumn("month", F.date_format("fecha_crawl", "yyyy-MM"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmoframe.functions import text
-from inmoframe.operators import reports, valuation
+from inmoframe.operators import comparables, reports, valuation
 from inmoframe.operators.joins import bounded_broadcast
+from inmoframe.plans import store
 from inmoframe.sources.tables import read_table
 
 DEFAULT_TOWN = "Vilaserena de Mar"
@@ -147,6 +148,26 @@ def underpriced_listings(spark: SparkSession, data_dir: str, factor: float = 0.8
     )
 
 
+def fair_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored home should cost, judged by comparable ones."""
+    return comparables.fair_prices(_snapshot(spark, data_dir))
+
+
+def possible_duplicate_listings(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Homes that seem to be advertised under several listing ids."""
+    return comparables.similar_listings(_snapshot(spark, data_dir), min_similarity)
+
+
+def investment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes that newly match the advertised search after the card feed is merged, or became cheaper."""
+    rates = _rates(spark, data_dir)
+    alerts = reports.search_alerts(_snapshot(spark, data_dir), store.upsert_listings(spark, data_dir), rates.select("town_key"))
+    return valuation.investment_metrics(alerts, rates).select(
+        "p_id", "reason", "old_precio", "precio", "metros", "poblacion", "url", "estatus",
+        "total_compra", "alquiler", "r_bruta", "r_neta", "c_flow", "roce",
+    )
+
+
 def town_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snapshot(spark, data_dir)
     valued = valuation.investment_metrics(snap, _rates(spark, data_dir))

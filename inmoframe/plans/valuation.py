@@ -82,6 +82,26 @@ def what_if_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.select(*valuation.WHAT_IF_COLUMNS)
 
 
+def town_scenario_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per town and scenario: how many homes pay for themselves, and the median net yield."""
+    valued = valuation.what_if(
+        _snapshot(spark, data_dir), _rates(spark, data_dir), read_table(spark, data_dir, "scenarios")
+    )
+    # Yields have one decimal, so the exact median needs to keep few distinct values.
+    outlook = valued.groupBy("poblacion", "scenario_id").agg(
+        F.count("c_flow").alias("n"),
+        F.count(F.when(F.col("c_flow") > 0, 1)).alias("n_positive"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY r_neta)").alias("median_r_neta"),
+    )
+    share = F.try_divide("n_positive", "n")
+    return outlook.select("poblacion", "scenario_id", "n", "n_positive", share.alias("positive_share"), "median_r_neta")
+
+
+def break_even_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest price to offer for each home so that its rent covers mortgage and running costs."""
+    return valuation.break_even_prices(_snapshot(spark, data_dir), _rates(spark, data_dir))
+
+
 def scenario_export(spark: SparkSession, data_dir: str, scenario_id: int = 1, fmt: str = "parquet") -> DataFrame:
     """Calculator inputs of one scenario as spreadsheet cells, written as Parquet or CSV.
 
