@@ -36,10 +36,10 @@ MAX_RANGE_PARTITIONS = 200_000
 
 
 def range_partition_count(df: DataFrame) -> int:
-    """Partitions for a range shuffle of ``df``, sized from the optimizer's estimate.
+    """Partitions for a range shuffle of the written table ``df``, sized from its files.
 
     An explicitly numbered range shuffle is never split by adaptive
-    execution, so the count follows the estimated input size divided by the
+    execution, so the count follows the size of the files divided by the
     advisory partition size, with the cluster's parallelism (its core count)
     as floor so that every core has a part of the work.
     """
@@ -63,9 +63,13 @@ def _bytes(text: str) -> int:
 
 
 def _sorted_by_range(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    n = num_partitions or range_partition_count(df)
+    if num_partitions is None:
+        # The optimizer's guess for rows that come out of joins or from wide tables is far too
+        # high. Written rows have a known size, and the sampling of ranges reads them cheaply.
+        df = materialize(df, "unordered")
+        num_partitions = range_partition_count(df)
     return (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(num_partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 from inmoframe.operators import cleaning, extract
@@ -58,3 +59,21 @@ def test_scenario_export_has_every_input_of_every_listing(spark, sf001):
         assert values["D10"] == (None if listing.precio is None else str(listing.precio))
         assert (values["D12"], values["E20"], values["H11"]) == tuple(str(int(v)) for v in (scenario.reforma, scenario.ibi, scenario.plazo))
         assert float(values["H8"]) == scenario.financiado / 100 and float(values["H12"]) == scenario.intereses_anuales / 100
+
+
+def test_valuation_by_url_reads_the_latest_page(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    listing = {row.url: row.p_id for row in valuation.valid_listing_urls(spark, data_dir).collect()}
+    submitted = {row.submission_id: listing[row.url] for row in read_table(spark, data_dir, "url_submissions").collect() if row.url in listing}
+    pages = read_table(spark, data_dir, "listing_pages").where("url like '%/inmueble/%'")
+    latest = {}
+    for row in sorted(extract.extract_detail(pages).collect(), key=lambda row: (row.fetched_at, row.page_id)):
+        latest[row.url] = row
+    expected = {}
+    for submission_id, p_id in submitted.items():
+        page = latest.get(f"https://{valuation.PORTAL_HOST}/inmueble/{p_id}/")
+        if page and page.nombre is not None:
+            tax = None if page.precio is None else int(page.precio * 0.1)
+            expected[submission_id] = (p_id, page.page_id, page.nombre, page.precio, page.metros, page.town_key, tax)
+    got = valuation.valuation_by_url(spark, data_dir).collect()
+    assert expected and {row.submission_id: tuple(row)[1:8] for row in got} == expected

@@ -63,3 +63,12 @@ def test_lower_median(spark):
         groups.setdefault(k, []).append(v)
     expected = {k: sorted(vs)[math.ceil(len(vs) / 2) - 1] for k, vs in groups.items()}
     assert got == expected
+
+
+def test_partition_count_follows_the_rows_at_hand(spark):
+    # Joined, the two tables look like the product of their sizes to the optimizer.
+    wide = spark.range(3000).withColumn("text", F.repeat(F.lit("x"), 1000))
+    joined = wide.join(wide.withColumnRenamed("text", "other").hint("merge"), "id").select("id")
+    placed = global_positions(joined, [F.col("id")])
+    assert len(placed.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert placed.where("id != _pos").count() == 0 and placed.count() == 3000
