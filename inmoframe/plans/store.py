@@ -70,7 +70,8 @@ def merge_change_log(spark: SparkSession, data_dir: str, max_floor: int = 3) ->
     """Per listing of the merged snapshot: inserted, updated or unchanged."""
     current = read_table(spark, data_dir, "listing_snapshot")
     cards = read_table(spark, data_dir, "card_sightings", spread=True)
-    incoming = cleaning.storable_listings(cards, max_floor)
+    staged = stage_cards(cards, run_folder(spark, "merge_change_log"), max_floor)
+    incoming = cleaning.to_snapshot_rows(staged.filter(F.col("reject_reason").isNull()))
     return store.merge_change_log(current, incoming)
 
 
