@@ -191,6 +191,14 @@ def similar_pairs(one: list[np.ndarray], two: list[np.ndarray], threshold: float
     return common >= threshold * union - 1e-6 * union
 
 
+def both_sides(similar: np.ndarray) -> np.ndarray:
+    """The pairs between two pieces as a symmetric table over the rows of the first, then those of the second."""
+    height, width = similar.shape
+    table = np.zeros((height + width, height + width), bool)
+    table[:height, height:], table[height:, :height] = similar, similar.T
+    return table
+
+
 def _verified(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """For each class the number of documents similar to it, and links that tie similar classes."""
     groups = stored(components(stored(_candidate_links(classes), "candidate-links")), "candidate-groups")
@@ -215,14 +223,13 @@ def _verified(docs: DataFrame, classes: DataFrame) -> DataFrame:
             similar = similar_pairs(*map(list, grams))
             if one == two:
                 np.fill_diagonal(similar, False)
-                groups = tied_groups(len(similar), lambda row, left: np.flatnonzero(similar[row, left]))
-                links = [(0, row, 0, int(to)) for row, to in enumerate(groups)]
+                names, counts = names[0], similar @ np.array(copies[1], np.int64)
             else:
-                # Each class is tied to the first similar one of the other piece; pieces tie their own.
-                links = [(0, row, 1, int(similar[row].argmax())) for row in np.flatnonzero(similar.any(axis=1))]
-                links += [(1, row, 0, int(similar[:, row].argmax())) for row in np.flatnonzero(similar.any(axis=0))]
-            counts = [similar @ np.array(copies[1], np.int64), similar.T @ np.array(copies[0], np.int64)]
-            yield record_batch([(names[s][row], names[t][to], int(counts[s][row])) for s, row, t, to in links], result)
+                counts = np.concatenate([similar @ np.array(copies[1], np.int64), similar.T @ np.array(copies[0], np.int64)])
+                names, similar = names[0] + names[1], both_sides(similar)
+            # Ties keep every connection within these pieces, whichever pairs they stand for; counts are of all pairs.
+            first = tied_groups(len(similar), lambda row, left: np.flatnonzero(similar[row, left]))
+            yield record_batch([(names[row], names[first[row]], int(counts[row])) for row in np.flatnonzero(counts)], result)
 
     keys = ["component", "one", "two"]
     rows = dealt.select(*keys, "piece", "class", "copies", "text")
