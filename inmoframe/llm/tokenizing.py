@@ -27,9 +27,9 @@ from inmoframe.llm.batches import remembered
 BYTE_LEVEL_PATTERN = r" ?[\p{L}]+| ?[\p{N}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Anything outside Latin letters, general punctuation, currency signs, drawing
-# characters and emoji takes the library's path, as do the four separators U+001C to U+001F,
-# which Python alone counts as white space.
-UNUSUAL = re.compile("[^\x00-\x1b\x20-ɏ‐-⁤₠-₿─-➿\U0001f300-\U0001faff]")
+# characters and emoji takes the library's path, as do the circled digits U+2776 to U+2793, which
+# are numbers, and the four separators U+001C to U+001F, which Python alone counts as white space.
+UNUSUAL = re.compile("[^\x00-\x1b\x20-ɏ‐-⁤₠-₿─-❵➔-➿\U0001f300-\U0001faff]")
 
 # Byte-level models spell each byte as one printable character: itself where Latin-1 prints it,
 # else the next free one from U+0100 on.
