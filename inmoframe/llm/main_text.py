@@ -5,7 +5,7 @@ text inside links. The sum of its children's densities is greatest at the
 element that holds the article's paragraphs. From there the choice climbs
 towards the page's body for as long as what it gains is as dense as the body.
 Elements that never belong to an article (menus, forms, scripts, adverts...)
-are set aside first.
+are set aside first, but not a form or a marked element around the article itself.
 """
 
 from __future__ import annotations
@@ -50,10 +50,11 @@ _EXTRACTED = T.StructType().add("page_id", "long").add("url", "string").add("tex
 class Element:
     """An element of a page with the counts that its density needs."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
+    __slots__ = ("tag", "parent", "parts", "aside", "marked", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, marked: bool = False):
+        # A marked element is set aside by its class, id or role or as a form, so it may yet hold the article.
+        self.tag, self.parent, self.aside, self.marked = tag, parent, aside, marked
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.child_sum = 0.0
@@ -82,10 +83,13 @@ class PageTree(HTMLParser):
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag], {"ul", "ol", "dl", "table", "select"})
         marks = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
-        aside = tag in ASIDE_TAGS or (tag not in CONTAINERS - {"div", "section"} and not ASIDE_WORDS.isdisjoint(_WORDS.findall(marks)))
+        marked = tag == "form" or not ASIDE_WORDS.isdisjoint(_WORDS.findall(marks))
+        aside = tag in ASIDE_TAGS - {"form"}
         page_header = tag == "header" and self.current.tag not in ("article", "main", "section")
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        element = Element(tag, self.current, aside or page_header or hidden)
+        aside = aside or page_header or hidden
+        marked = marked and not aside
+        element = Element(tag, self.current, aside or (marked and tag not in CONTAINERS - {"div", "section"}), marked)
         self.current.parts.append(element)
         if tag not in VOID_TAGS:
             self.current = element
@@ -127,9 +131,56 @@ def read_page(html: str) -> Element:
     except AssertionError:
         # The standard parser stops at some malformed declarations; read on without them.
         return read_page(re.sub(r"<!\[", "<!-- -->", html))
+    take_back_wrappers(tree.root)
     return tree.root
 
 
+def take_back_wrappers(root: Element) -> None:
+    """Set no marked element aside that is a wrapper around the article.
+
+    That is one with all articles of the page that are not around it. If the
+    most paragraph text (any text, on a page without paragraphs) then still
+    lies in a marked element, that one and those around it are wrappers, too.
+    Text in a marked element inside another counts for the inner one only, so
+    a list of marked comments stays aside however long it is.
+    """
+    elements, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if not element.aside or element.marked:
+            elements.append(element)
+            waiting.extend(element.elements())
+    if not any(element.aside for element in elements):
+        return
+    around, articles = {root: 0}, dict.fromkeys(elements, 0)
+    for element in elements[1:]:
+        around[element] = around[element.parent] + _is_article(element.parent)
+    all_articles = sum(map(_is_article, elements))
+    for element in reversed(elements):
+        if 0 < articles[element] == all_articles - around[element]:
+            element.aside = False
+        if element.parent:
+            articles[element.parent] += articles[element] + _is_article(element)
+    # The marked element that each text belongs to, and how much text each has outside links.
+    holder, counts, chars = {root: root}, {root: all(element.tag != "p" for element in elements)}, {root: 0}
+    for element in elements:
+        if element.parent:
+            holder[element] = element if element.aside else holder[element.parent]
+            counts[element] = (counts[element.parent] or element.tag == "p") and element.tag != "a"
+        if counts[element]:
+            text = sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+            chars[holder[element]] = chars.get(holder[element], 0) + text
+    fullest = max(chars, key=chars.get)
+    if articles[fullest] or around[fullest] == all_articles:
+        while fullest is not root:
+            fullest.aside = False
+            fullest = holder[fullest.parent]
+
+
+def _is_article(element: Element) -> bool:
+    return element.tag in ("article", "main") and not element.marked
+
+
 def _in_order(root: Element) -> list[Element]:
     """Elements outside set-aside parts, parents before children."""
     found, waiting = [], [root]
