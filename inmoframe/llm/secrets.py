@@ -65,9 +65,15 @@ def scan_secrets(
     ledger at a time. A null text counts as empty. Repeated rows and null ids
     each keep their row; other columns are ignored.
     """
+    addresses, known = _scanned(docs, ledger, rules)
+    return addresses.join(known, "address", "left").select("doc_id", "spans")
+
+
+def _scanned(docs: DataFrame, ledger: str | None, rules: dict[str, tuple[str, int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and text ``address``, and the ledger once it has all these texts."""
     spark = docs.sparkSession
     folder = f"{ledger or run_folder(spark, 'secret-ledger')}/rules-{rules_version(rules)}"
-    versions = docs.select("doc_id", text_column(docs).alias("text")).withColumn("address", F.sha2("text", 256))
+    versions = docs.select("doc_id", text_column(docs).alias("text"), _address(docs).alias("address"))
     addresses = stored(versions.select("doc_id", "address"), "secret-addresses")
 
     unseen = addresses.groupBy("address").agg(F.min("doc_id").alias("holder"))
@@ -94,7 +100,11 @@ def scan_secrets(
     # A repeated row brings its text twice; the ledger keeps one entry for each address.
     found = texts.select("address", "text").mapInArrow(scan, _FOUND).groupBy("address").agg(F.first("spans").alias("spans"))
     found.write.mode("append").parquet(folder)
-    return addresses.join(_read_ledger(spark, folder), "address", "left").select("doc_id", "spans")
+    return addresses, _read_ledger(spark, folder)
+
+
+def _address(docs: DataFrame) -> F.Column:
+    return F.sha2(text_column(docs), 256)
 
 
 def _read_ledger(spark, folder: str) -> DataFrame:
@@ -127,11 +137,12 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """The documents with every secret replaced by ``[kind]``; texts without secrets stay as they are.
 
     Overlapping spans are replaced together under the kind of the first. Keeps
-    the columns of ``docs``; ``n_chars``, if there, follows the new text. Rows
-    that share an id must also share their text.
+    the columns of ``docs``; ``n_chars``, if there, follows the new text. Spans
+    belong to texts, so ids may be null or shared.
     """
-    found = scan_secrets(docs, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    marked = docs.join(found.select(F.col("doc_id").alias("_holder"), F.col("spans").alias("_spans")), F.col("doc_id").eqNullSafe(F.col("_holder")), "left")
+    addresses, known = _scanned(docs, ledger, RULES)
+    found = known.where(F.size("spans") > 0).join(addresses, "address", "left_semi")
+    marked = docs.join(found.select(F.col("address").alias("_held"), F.col("spans").alias("_spans")), _address(docs) == F.col("_held"), "left")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
     walked = F.aggregate(
         "_spans",
