@@ -273,7 +273,13 @@ def join_similar(docs: DataFrame) -> DataFrame:
 def drop_similar(docs: DataFrame) -> DataFrame:
     """One document of each class of similar ones (that with the smallest id), with its own columns.
 
-    Rows that share an id stay or go together.
+    Of rows that share this id, or have none, one stays. Texts without words all stay.
     """
-    extra = join_similar(docs).where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    # Written once, so that each row keeps its number.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    similar = join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    grouped = stored(similar.join(rows.select("_row", "doc_id"), F.col("row") == F.col("_row")).select("row", "class_id", "doc_id"), "similar-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    kept = grouped.groupBy("class_id").agg(F.min(order)["row"].alias("kept"))
+    extra = stored(grouped.join(kept, F.col("row") == F.col("kept"), "left_anti").select(F.col("row").alias("_dropped")), "dropped-rows")
+    return rows.join(extra, F.col("_row") == F.col("_dropped"), "left_anti").select(docs.columns)
