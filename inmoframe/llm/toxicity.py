@@ -37,8 +37,8 @@ STRETCH = 18
 # Stretches that a text's score rests on.
 WORST = 3
 LANDMARKS = 160
-# Bounds of the training sample: texts, and characters of each one used.
-SAMPLE_TEXTS, SAMPLE_CHARS = 4000, 20_000
+# Texts in the training sample, each learned from as a whole.
+SAMPLE_TEXTS = 4000
 ROUNDS = 6
 
 _CODES = np.zeros(0x250, np.int32)
@@ -199,12 +199,11 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) ->
     """A model from at most ``sample`` labelled documents outside the held-out fifth.
 
     The sample is the same in every run: the documents whose hashed ids come
-    first. Of a long text its first 20,000 characters are learned from.
+    first. Each is learned from as a whole.
     """
     known = labels.where(F.col("toxic").isNotNull()).where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample).withColumnRenamed("doc_id", "labelled")
-    text = F.substring(text_column(docs), 1, SAMPLE_CHARS).alias("text")
-    rows = docs.select("doc_id", text).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").collect()
+    rows = docs.select("doc_id", text_column(docs).alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").collect()
     rows.sort(key=tuple)
     return train([row.text for row in rows], [row.toxic for row in rows]) if rows else train([""], [0])
 
