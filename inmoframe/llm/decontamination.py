@@ -3,7 +3,8 @@
 Spaced seeds hash only some places of a word window, so a hash survives
 substitutions at the others. Hashes of all benchmark items are joined with
 those of every text; around each hit the two word sequences are aligned and
-the overlap is counted word by word.
+the overlap is counted word by word. Items too short for the seeds are searched
+for as a whole, word for word.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ SEEDS = [[0, 1, 2, 3, 4, 5], [0, 1, 3, 5, 8, 9], [0, 2, 3, 6, 7, 10], [0, 1, 4,
 # Equal words that make an overlap; an item with few words needs this share of them.
 LEAST_EQUAL = 8
 LEAST_SHARE = 0.6
-# Items with fewer words say too little to be recognized.
+# Items with fewer words are found only if all of them stand in a row.
 LEAST_WORDS = 6
 # Characters of benchmark text that are sent to every executor at once. A larger benchmark is
 # searched for in several passes over the texts.
@@ -46,10 +47,13 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int | None, str]]):
         self.hash_words = WordHashes()
         words = [(item_id, self.hash_words.bare(text)) for item_id, text in items]
-        self.items = [(item_id, found) for item_id, found in words if len(found) >= LEAST_WORDS]
+        self.items = [(item_id, found) for item_id, found in words if len(found)]
         self.seeds = []
-        for places in SEEDS:
-            hashes = [window_hashes(found, places) for _, found in self.items]
+        short = sorted({len(found) for _, found in self.items if len(found) < LEAST_WORDS})
+        for places in [*SEEDS, *(list(range(size)) for size in short)]:
+            # A seed with fewer places is for the items of just that length.
+            fits = [len(found) == len(places) if len(places) < LEAST_WORDS else len(found) >= LEAST_WORDS for _, found in self.items]
+            hashes = [window_hashes(found if fit else found[:0], places) for fit, (_, found) in zip(fits, self.items)]
             item = np.repeat(np.arange(len(hashes)), [len(part) for part in hashes])
             at = np.concatenate([np.arange(len(part)) for part in hashes]) if hashes else np.empty(0, int)
             values = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
@@ -65,7 +69,11 @@ class BenchmarkIndex:
         aligned = set()
         for places, likely, values, item, at in self.seeds:
             hashes = window_hashes(words, places)
-            for place in np.flatnonzero(likely[hashes >> np.uint64(42)]):
+            hits = np.flatnonzero(likely[hashes >> np.uint64(42)])
+            if len(places) < LEAST_WORDS:
+                # Each place of a short item is as good as its first.
+                hits = hits[np.unique(hashes[hits], return_index=True)[1]]
+            for place in hits:
                 first, last = np.searchsorted(values, hashes[place], "left"), np.searchsorted(values, hashes[place], "right")
                 aligned.update((int(item[k]), int(place) - int(at[k])) for k in range(first, last))
         best: dict[int, tuple[int, int, int]] = {}
@@ -101,8 +109,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that overlap: where, how long, how many equal words.
 
     An overlap has at least eight equal words on one alignment (six tenths of a
-    short item), with fewer different words between them.
-    Null and empty texts overlap with nothing, nor do items under six words.
+    short item), with fewer different words between them. An item under six
+    words must stand in the text as a whole. In scripts without spaces each
+    letter counts as a word. Null and empty texts overlap with nothing.
     """
     result, found = arrow_schema(_HIT), None
     texts = docs.select("doc_id", text_column(docs).alias("text"))

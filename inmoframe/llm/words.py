@@ -10,6 +10,10 @@ import xxhash
 # Words remembered at once; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 500_000
 _WORD = re.compile(r"\w+")
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_LETTER = re.compile(rf"(?=\w)[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 class WordHashes(dict):
@@ -26,8 +30,9 @@ class WordHashes(dict):
         return self._joined(text.lower().split())
 
     def bare(self, text: str) -> np.ndarray:
-        """Words without punctuation."""
-        return self._joined(_WORD.findall(text.lower()))
+        """Words without punctuation; in scripts without spaces each letter is a word."""
+        pattern = _WORD if text.isascii() or not _HAS_UNSPACED.search(text) else _WORD_OR_LETTER
+        return self._joined(pattern.findall(text.lower()))
 
     def _joined(self, words: list[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u8")
