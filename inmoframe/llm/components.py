@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from inmoframe.llm.storage import stored
 
+# Nodes with more than this share of all links are joined by broadcast; there are at most 2,000 of them.
+CROWDED_SHARE = 1 / 1000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (columns ``a``, ``b``), named by its smallest node.
@@ -15,12 +18,12 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, are tied to the smallest node around
     it. Links shrink to one star for each component in about log2(nodes)
     rounds. Each round is written to the shared folder, and only its row count
-    and checksum reach the driver.
+    and checksum reach the driver. Links with a node that holds a large share
+    of them stay spread over all tasks.
     """
-    links, seen = links.where("a <> b").select("a", "b"), None
-    while True:
-        larger = _tie(links, "larger")
-        links, now = _stored_with_sum(_tie(larger, "smaller"))
+    links, seen = _stored_with_sum(links.where("a <> b").select("a", "b"))
+    while seen[0]:
+        links, now = _stored_with_sum(_tied_to_smallest(links, seen[0]))
         if now == seen:
             break
         seen = now
@@ -28,21 +31,30 @@ def components(links: DataFrame) -> DataFrame:
     return ends.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def _tie(links: DataFrame, side: str) -> DataFrame:
-    """Tie each node's neighbours on one side to the smallest node among it and its neighbours."""
-    if side == "larger":
-        around = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("centre"), F.least("a", "low").alias("low"))
+def _tied_to_smallest(links: DataFrame, count: int) -> DataFrame:
+    """One round: tie each node's larger neighbours, then its smaller ones, to the smallest node around it."""
+    around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    tied = _with_least(around, count)
+    larger = tied.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    # A node that is not itself the smallest around stays tied to that one.
+    larger = larger.unionByName(tied.where("low < a").select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+    # Here a node meets its smaller neighbours only; the smallest of a large component has none.
+    around = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = around.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("centre"), "low")
     tied = around.join(least, F.col("a") == F.col("centre"))
-    if side == "larger":
-        pairs = tied.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        # A node that is itself the smallest around stays tied by its larger neighbours.
-        pairs = pairs.unionByName(tied.where("low < a").select("a", F.col("low").alias("b")))
-    else:
-        pairs = tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(tied.select("a", F.col("low").alias("b")))
-    return pairs.where("a <> b").distinct()
+    smaller = tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(tied.select("a", F.col("low").alias("b")))
+    return smaller.where("a <> b").distinct()
+
+
+def _with_least(around: DataFrame, count: int) -> DataFrame:
+    """``around`` with ``low``, the smallest node among ``a`` and its neighbours ``b``."""
+    least = around.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("degree"))
+    least = least.select(F.col("a").alias("centre"), F.least("a", "low").alias("low"), (F.col("degree") > count * CROWDED_SHARE).alias("crowded"))
+    crowded = F.broadcast(least.where("crowded").select("centre", "low"))
+    others = around.join(crowded, F.col("a") == F.col("centre"), "left_anti")
+    return around.join(crowded, F.col("a") == F.col("centre")).unionByName(
+        others.join(least.where("not crowded").select("centre", "low"), F.col("a") == F.col("centre"))
+    )
 
 
 def _stored_with_sum(links: DataFrame) -> tuple[DataFrame, tuple]:

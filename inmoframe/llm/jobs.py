@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inmoframe.llm import conversations, decontamination, quality, secrets
+from inmoframe.llm import conversations, decontamination, near_copies, quality, secrets, source_divergence
 from inmoframe.llm import main_text as articles
 from inmoframe.llm import packing as packs
 from inmoframe.llm import similarity_join as similarity
@@ -73,3 +73,13 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     return toxic.score_toxicity(table(spark, data_dir, "documents"), labels)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of near copies among all documents, and which document of each stays."""
+    return near_copies.find_near_copies(table(spark, data_dir, "documents"))

@@ -19,27 +19,32 @@ _WORD_OR_LETTER = re.compile(rf"(?=\w)[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 class WordHashes(dict):
     """Hashes the lower-case words of texts to 64 bits (8 bytes), the same in every process."""
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str | bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh64_digest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh64_digest(word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass"))
         return value
 
     def spaced(self, text: str) -> np.ndarray:
         """Words between white space, punctuation included."""
         return self._joined(text.lower().split())
 
+    def plain(self, text: str) -> np.ndarray:
+        """Words between ASCII white space, with only the letters A to Z made lower-case."""
+        return self._joined(text.encode("utf-8", "surrogatepass").lower().split())
+
     def bare(self, text: str) -> np.ndarray:
         """Words without punctuation; in scripts without spaces each letter is a word."""
         pattern = _WORD if text.isascii() or not _HAS_UNSPACED.search(text) else _WORD_OR_LETTER
         return self._joined(pattern.findall(text.lower()))
 
-    def _joined(self, words: list[str]) -> np.ndarray:
+    def _joined(self, words: list[str] | list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u8")
 
 
-# Odd multipliers, one for each place in a word window: 2^64 divided by the golden ratio, times odd numbers.
-_PLACES = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 for k in range(64)], np.uint64)
+# Random odd multipliers, one for each place in a word window. Related ones (3, 5, 7...) would give windows
+# of a few repeated words the same sum.
+_PLACES = np.random.default_rng(64).integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
 
 def window_hashes(words: np.ndarray, places: list[int]) -> np.ndarray:
