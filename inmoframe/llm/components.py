@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from inmoframe.llm.storage import stored
 
-# Nodes with more than this share of all links are joined by broadcast; there are at most 2,000 of them.
-CROWDED_SHARE = 1 / 1000
+# A node with more than this share of all link ends is crowded: there are fewer than 1,000 of them. Their
+# links are dealt to that many tasks.
+CROWDED_SHARE, CROWDED_PARTS = 1 / 1000, 64
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
 def _tied_to_smallest(links: DataFrame, count: int) -> DataFrame:
     """One round: tie each node's larger neighbours, then its smaller ones, to the smallest node around it."""
     around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    tied = _with_least(around, count)
+    tied = _with_least(around, 2 * count)
     larger = tied.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     # A node that is not itself the smallest around stays tied to that one.
     larger = larger.unionByName(tied.where("low < a").select("a", F.col("low").alias("b"))).where("a <> b").distinct()
@@ -48,13 +49,15 @@ def _tied_to_smallest(links: DataFrame, count: int) -> DataFrame:
 
 def _with_least(around: DataFrame, count: int) -> DataFrame:
     """``around`` with ``low``, the smallest node among ``a`` and its neighbours ``b``."""
-    least = around.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("degree"))
-    least = least.select(F.col("a").alias("centre"), F.least("a", "low").alias("low"), (F.col("degree") > count * CROWDED_SHARE).alias("crowded"))
-    crowded = F.broadcast(least.where("crowded").select("centre", "low"))
-    others = around.join(crowded, F.col("a") == F.col("centre"), "left_anti")
-    return around.join(crowded, F.col("a") == F.col("centre")).unionByName(
-        others.join(least.where("not crowded").select("centre", "low"), F.col("a") == F.col("centre"))
-    )
+    degrees = around.groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
+    crowded = [row.a for row in degrees.where(F.col("degree") > max(count * CROWDED_SHARE, CROWDED_PARTS)).select("a").collect()]
+    least = around.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("centre"), F.least("a", "low").alias("low"))
+    if not crowded:
+        return around.join(least, F.col("a") == F.col("centre"))
+    part = F.when(F.col("a").isin(crowded), F.pmod(F.xxhash64("b"), F.lit(CROWDED_PARTS))).otherwise(F.lit(0))
+    parts = F.when(F.col("centre").isin(crowded), F.sequence(F.lit(0), F.lit(CROWDED_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    least = least.withColumn("in_part", F.explode(parts))
+    return around.withColumn("part", part.cast("int")).join(least, (F.col("a") == F.col("centre")) & (F.col("part") == F.col("in_part")))
 
 
 def _stored_with_sum(links: DataFrame) -> tuple[DataFrame, tuple]:

@@ -36,8 +36,8 @@ WORDS = 4
 PERCENT = 80
 # 64 bands of 8 places: two texts at the threshold share no band once in 120,000 times.
 PLACES, BAND_PLACES = 512, 8
-# Shingles of one group that meet in a task, at most twice as many.
-PIECE_SHINGLES = 1_000_000
+# Shingles of one group that meet in a task, at most twice as many: at first, and for texts still apart then.
+FIRST_SHINGLES, LATER_SHINGLES = 100_000, 1_000_000
 
 _STEPS = np.array([0x9E3779B97F4A7C15 * k % 2**64 for k in range(1, 2 * PLACES + 1)], np.uint64)
 _FACTORS = _STEPS[:BAND_PLACES] | np.uint64(1)
@@ -154,8 +154,8 @@ def _piece(pieces: str) -> Column:
     return F.pmod(F.xxhash64("class", F.lit(3)), F.col(pieces)).cast("int")
 
 
-def _pieces(shingle_count: Column) -> Column:
-    return F.ceil(shingle_count / PIECE_SHINGLES).cast("int")
+def _pieces(shingle_count: Column, most: int) -> Column:
+    return F.ceil(shingle_count / most).cast("int")
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
@@ -170,7 +170,8 @@ def _similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """``node, component`` for all classes that links of similar texts connect."""
     groups = _candidate_groups(classes)
     wanted = groups.join(classes.select("class", "holder", "n_shingles"), F.col("node") == F.col("class"))
-    sizes = wanted.groupBy("component").agg(_pieces(F.sum("n_shingles")).alias("pieces"))
+    total = F.sum("n_shingles")
+    sizes = wanted.groupBy("component").agg(_pieces(total, FIRST_SHINGLES).alias("pieces"), _pieces(total, LATER_SHINGLES).alias("later_pieces"))
     same_text = (F.col("text_hash") == F.col("holder.text_hash")) & F.col("doc_id").eqNullSafe(F.col("holder.doc_id"))
     sets = texts.join(wanted.select("component", "class", "holder"), same_text).select("component", "class", "text")
     members = stored(sets.mapInArrow(_shingle, _MEMBER).join(sizes, "component").withColumn("piece", _piece("pieces")), "candidate-sets")
@@ -188,10 +189,10 @@ def _similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
         largest = parts.groupBy("component", "part").agg(F.count(F.lit(1)).alias("size"))
         largest = largest.groupBy("component").agg(F.max(F.struct("size", "part"))["part"].alias("largest"))
         apart = parts.join(largest, "component").where("part <> largest")
-        loose_sizes = apart.groupBy("component").agg(_pieces(F.sum("bytes") / 8).alias("loose_pieces"))
+        loose_sizes = apart.groupBy("component").agg(_pieces(F.sum("bytes") / 8, LATER_SHINGLES).alias("loose_pieces"))
         loose = large.join(apart.select("class"), "class", "left_semi").join(loose_sizes, "component")
-        loose = loose.withColumn("one", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).withColumn("two", _piece("loose_pieces"))
-        others = large.join(loose_sizes, "component").withColumn("one", F.col("piece"))
+        loose = loose.withColumn("one", F.explode(F.sequence(F.lit(0), F.col("later_pieces") - 1))).withColumn("two", _piece("loose_pieces"))
+        others = large.join(loose_sizes, "component").withColumn("one", _piece("later_pieces"))
         others = others.withColumn("two", F.explode(F.sequence(F.lit(0), F.col("loose_pieces") - 1)))
         links = links.unionByName(_ties(loose.unionByName(others)))
     return components(links)

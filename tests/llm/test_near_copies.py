@@ -50,10 +50,11 @@ def edits(seed: int, count: int, words: int, changed: int) -> list[str]:
     return chain
 
 
-@pytest.mark.parametrize("piece_shingles", [1_000_000, 400])
-def test_components_equal_an_exact_comparison(spark, monkeypatch, piece_shingles):
-    # In pieces of 400 shingles, each chain is spread over many tasks.
-    monkeypatch.setattr(near_copies, "PIECE_SHINGLES", piece_shingles)
+@pytest.mark.parametrize("first, later", [(100_000, 1_000_000), (400, 700)])
+def test_components_equal_an_exact_comparison(spark, monkeypatch, first, later):
+    # In pieces of some hundred shingles, each chain is spread over many tasks.
+    monkeypatch.setattr(near_copies, "FIRST_SHINGLES", first)
+    monkeypatch.setattr(near_copies, "LATER_SHINGLES", later)
     odd = [None, "", " \t\n", "one", "ONE", "two words", "two  Words", "É é", "é É", "a b " * 5000, "x" * 50_000]
     texts = odd + edits(1, 40, 120, 2) + edits(2, 30, 60, 3) + edits(3, 5, 60, 0) + edits(4, 12, 80, 5)
     random.Random(5).shuffle(texts)
