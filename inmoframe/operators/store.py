@@ -51,6 +51,12 @@ def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return known.unionByName(added)
 
 
+def latest_rows(incoming: DataFrame) -> DataFrame:
+    """The winning row of each listing among incoming ones."""
+    latest = incoming.groupBy("p_id").agg(F.max_by(_values(), _order_key()).alias("_new"))
+    return latest.select("p_id", *[F.col(f"_new.{name}").alias(name) for name in SNAPSHOT_VALUE_COLUMNS])
+
+
 def upsert_listings(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """New snapshot: insert unseen ids, overwrite known ones by the latest row."""
     return _merged(current, incoming).select("p_id", *[F.col(f"_w.{c}").alias(c) for c in SNAPSHOT_VALUE_COLUMNS])

@@ -105,6 +105,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file in any store that Spark reaches."""
+    fs, hpath = _hadoop_fs(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def publish(spark: SparkSession, table_dir: str, version: str) -> None:
     """Make ``table_dir/version`` the current version of the table.
 

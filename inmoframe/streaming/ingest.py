@@ -6,6 +6,8 @@ the last committed batch. Batches are handled in ``foreachBatch``:
 
 - the batch's output is written to a version folder named by the batch id
   and published only after the write has committed;
+- the snapshot and the first sightings are bucketed tables (``KeyedTable``): a
+  batch adds its own rows and rewrites only buckets that have changed a lot;
 - a batch always builds on the version published for the batch before it,
   never on "whatever is current", so re-running a finished batch (after a
   crash between publishing and committing the checkpoint) gives the same
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from inmoframe.operators import cleaning, extract, store
 from inmoframe.plans.history import FIRST_SIGHTING_COLUMNS, first_sightings
 from inmoframe.sources import schemas, tables
+from inmoframe.sources.keyed import KeyedTable
 
 
 def batch_version(batch_id: int) -> str:
@@ -64,12 +67,15 @@ def _previous(spark: SparkSession, table_dir: str, version: str, initial: DataFr
 # -- merging cards or pages into the snapshot -------------------------------------
 
 
+def snapshot_table(out_dir: str) -> KeyedTable:
+    """The listing snapshot that merges keep under ``out_dir``."""
+    return KeyedTable(f"{out_dir}/snapshot", "p_id", schemas.LISTING_SNAPSHOT, store.upsert_listings)
+
+
 def _merge_batch_handler(base_snapshot: DataFrame, out_dir: str, from_pages: bool, max_floor: int):
-    snap_dir = f"{out_dir}/snapshot"
-    rejects_dir = f"{out_dir}/rejects"
+    snapshot = snapshot_table(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         version = batch_version(batch_id)
         cards = tables.spread_input(batch)
         if from_pages:
@@ -80,12 +86,11 @@ def _merge_batch_handler(base_snapshot: DataFrame, out_dir: str, from_pages: boo
         try:
             tables.write_version(
                 staged.filter(F.col("reject_reason").isNotNull()),
-                rejects_dir,
+                f"{out_dir}/rejects",
                 version,
             )
             valid = cleaning.to_snapshot_rows(staged.filter(F.col("reject_reason").isNull()))
-            current = _previous(spark, snap_dir, version, base_snapshot, schemas.LISTING_SNAPSHOT)
-            tables.write_version(store.upsert_listings(current, valid), snap_dir, version)
+            snapshot.update(store.latest_rows(valid), version, initial=base_snapshot)
         finally:
             staged.unpersist()
 
@@ -106,18 +111,35 @@ def merge_stream(
     """
     spark = stream.sparkSession
     _run(stream, _merge_batch_handler(base_snapshot, out_dir, from_pages, max_floor), checkpoint_dir)
-    current = tables.read_current(spark, f"{out_dir}/snapshot", schemas.LISTING_SNAPSHOT)
+    current = snapshot_table(out_dir).read(spark)
     return current if current is not None else base_snapshot
 
 
 # -- running counts of newly seen listings ------------------------------------------
 
-_STATE_SCHEMA = "p_id long, first_key struct<fecha_crawl:timestamp_ntz,page_id:long,card_pos:int>, day date, poblacion string"
+_FIRST_SEEN = (
+    StructType()
+    .add("p_id", "long")
+    .add("first_key", StructType().add("fecha_crawl", "timestamp_ntz").add("page_id", "long").add("card_pos", "integer"))
+    .add("day", "date")
+    .add("poblacion", "string")
+)
 _COUNTS_SCHEMA = "day date, poblacion string, n long"
 
 
+def _earliest(known: DataFrame, more: DataFrame) -> DataFrame:
+    """The first sighting of each listing in two tables of first sightings."""
+    rows = known.unionByName(more).groupBy("p_id").agg(F.min_by(F.struct("first_key", "day", "poblacion"), "first_key").alias("_s"))
+    return rows.select("p_id", "_s.first_key", "_s.day", "_s.poblacion")
+
+
+def first_seen_table(out_dir: str) -> KeyedTable:
+    """Each listing's first sighting, kept under ``out_dir``."""
+    return KeyedTable(f"{out_dir}/first_seen", "p_id", _FIRST_SEEN, _earliest)
+
+
 def _new_listings_handler(out_dir: str):
-    state_dir = f"{out_dir}/first_seen"
+    first_seen = first_seen_table(out_dir)
     counts_dir = f"{out_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -127,33 +149,28 @@ def _new_listings_handler(out_dir: str):
             extract.dedupe_cards(tables.spread_input(batch)), FIRST_SIGHTING_COLUMNS
         )
         incoming = first_sightings(sightings)
-        empty_state = spark.createDataFrame([], _STATE_SCHEMA)
-        empty_counts = spark.createDataFrame([], _COUNTS_SCHEMA)
-        state = _previous(spark, state_dir, version, empty_state, _STATE_SCHEMA)
-        counts = _previous(spark, counts_dir, version, empty_counts, _COUNTS_SCHEMA)
+        counts = _previous(spark, counts_dir, version, spark.createDataFrame([], _COUNTS_SCHEMA), _COUNTS_SCHEMA)
+        # Only the batch's own listings are looked up among the stored ones.
+        state = first_seen.stored_rows(spark, first_seen.manifest(spark, before=version))
+        known = incoming.select("p_id").join(state, "p_id").groupBy("p_id").agg(F.min(F.struct("first_key", "day", "poblacion")).alias("s"))
         # Listings whose first sighting moves (new, or an earlier card arrived late).
-        joined = incoming.alias("i").join(state.alias("s"), "p_id", "left")
-        moved = joined.filter(F.col("s.first_key").isNull() | (F.col("i.first_key") < F.col("s.first_key")))
-        plus = moved.select(F.col("i.day").alias("day"), F.col("i.poblacion").alias("poblacion"), F.lit(1).alias("d"))
-        minus = moved.filter(F.col("s.first_key").isNotNull()).select(
-            F.col("s.day").alias("day"), F.col("s.poblacion").alias("poblacion"), F.lit(-1).alias("d")
-        )
-        new_counts = (
-            counts.select("day", "poblacion", F.col("n").alias("d"))
-            .unionByName(plus)
-            .unionByName(minus)
-            .groupBy("day", "poblacion")
-            .agg(F.sum("d").cast("long").alias("n"))
-            .filter(F.col("n") > 0)
-        )
-        new_state = (
-            state.unionByName(incoming.select("p_id", "first_key", "day", "poblacion"))
-            .groupBy("p_id")
-            .agg(F.min_by(F.struct("first_key", "day", "poblacion"), "first_key").alias("_s"))
-            .select("p_id", "_s.first_key", "_s.day", "_s.poblacion")
-        )
-        tables.write_version(new_state, state_dir, version)
-        tables.write_version(new_counts, counts_dir, version)
+        moved = incoming.alias("i").join(known, "p_id", "left").where("s is null or i.first_key < s.first_key").persist()
+        try:
+            plus = moved.select("i.day", "i.poblacion", F.lit(1).alias("d"))
+            minus = moved.where("s is not null").select("s.day", "s.poblacion", F.lit(-1).alias("d"))
+            new_counts = (
+                counts.select("day", "poblacion", F.col("n").alias("d"))
+                .unionByName(plus)
+                .unionByName(minus)
+                .groupBy("day", "poblacion")
+                .agg(F.sum("d").cast("long").alias("n"))
+                .filter(F.col("n") > 0)
+            )
+            # The counts go first: once the first sightings are published, a replay would find nothing new.
+            tables.write_version(new_counts, counts_dir, version)
+            first_seen.update(moved.select("p_id", "i.first_key", "i.day", "i.poblacion"), version)
+        finally:
+            moved.unpersist()
 
     return handle
 

@@ -77,12 +77,14 @@ def test_replayed_batch_leaves_output_unchanged(spark, small, tmp_path):
     first, second = cards.filter(F.col("page_id") % 2 == 0), cards.filter(F.col("page_id") % 2 == 1)
     handle(first, 0)
     handle(second, 1)
-    published = as_set(tables.read_current(spark, f"{out}/snapshot", schemas.LISTING_SNAPSHOT))
+    snapshot = ingest.snapshot_table(out)
+    published = as_set(snapshot.read(spark))
+    assert published == as_set(store.upsert_listings(base, cleaning.storable_listings(cards)))
     handle(second, 1)  # a finished batch run again
-    assert as_set(tables.read_current(spark, f"{out}/snapshot", schemas.LISTING_SNAPSHOT)) == published
+    assert as_set(snapshot.read(spark)) == published
     handle(first, 0)  # even an older batch replayed builds on its own predecessor
-    assert as_set(spark.read.parquet(f"{out}/snapshot/batch-000000000001")) == published
-    assert as_set(tables.read_current(spark, f"{out}/snapshot", schemas.LISTING_SNAPSHOT)) == published
+    assert as_set(snapshot.read(spark)) == published
+    assert tables.current_version(spark, f"{out}/snapshot") == "batch-000000000001"
 
 
 def test_replayed_batch_leaves_new_listing_counts_unchanged(spark, small, tmp_path):
