@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,40 @@ def test_reachability_follows_cycles_once(spark):
     }
 
 
+def fewest_links(edges, seeds):
+    """Depths by a plain search, one link at a time."""
+    onward = {}
+    for url, next_url in edges:
+        onward.setdefault(url, set()).add(next_url)
+    depths = {}
+    for seed in seeds:
+        frontier, depth = {seed}, 0
+        while frontier:
+            depths |= {(seed, url): depth for url in frontier}
+            frontier = {after for url in frontier for after in onward.get(url, ()) if (seed, after) not in depths}
+            depth += 1
+    return depths
+
+
+def test_long_page_chains_take_few_rounds(spark, monkeypatch):
+    written = []
+    counted = crawl.materialize_counted
+    monkeypatch.setattr(crawl, "materialize_counted", lambda df, name: written.append(name) or counted(df, name))
+    # A chain of 1,000 pages whose last one links back, and another chain that joins it.
+    edges = [(f"p{k}", f"p{k + 1}") for k in range(1000)] + [("p1000", "p2"), ("q0", "q1"), ("q1", "p990")]
+    got = crawl.reachable_pages(spark.createDataFrame([("p0",), ("q0",)], "url string"), spark.createDataFrame(edges, "url string, next_url string"))
+    assert {(r.seed_url, r.url): r.depth for r in got.collect()} == fewest_links(edges, ["p0", "q0"])
+    assert len(written) <= 24
+
+
+def test_reachability_on_random_links(spark):
+    pick = random.Random(3)
+    # Many links from each page: walks multiply, so the stride stops growing.
+    edges = sorted({(f"n{k}", f"n{min(299, k + pick.randrange(1, 12))}") for k in range(300) for _ in range(4)})
+    got = crawl.reachable_pages(spark.createDataFrame([("n0",), ("n7",)], "url string"), spark.createDataFrame(edges, "url string, next_url string"))
+    assert {(r.seed_url, r.url): r.depth for r in got.collect()} == fewest_links(edges, ["n0", "n7"])
+
+
 def test_allowed_domains(spark):
     df = spark.createDataFrame(
         [("https://www.portal-pisos.example/a",), ("https://M.PORTAL-PISOS.EXAMPLE/b",), ("https://portal-pisos.example.evil/c",),
