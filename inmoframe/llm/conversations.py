@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ LEGAL = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 # Cost of each repair. A missing or unknown role may become any other for little.
 MERGE, RELABEL, GUESS, INSERT = 1, 2, 1, 3
 OPENING, CLOSING = "<|im_start|>{}\n", "<|im_end|>\n"
+# Turn marks inside a message, perhaps broken up before. A backslash more keeps them from being read as turns.
+_MARK = r"<(\\*)\|(im_start|im_end)\|>"
+_BROKEN_MARK = r"<\\(\\*)\|(im_start|im_end)\|>"
 BLOCK_TURNS = 4096
 _NEVER = 1 << 40
 
@@ -146,6 +149,16 @@ def _render_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield record_batch(rows, schema)
 
 
+def break_marks(text: Column) -> Column:
+    """Message text whose turn marks can open or close no turn: ``<|im_end|>`` becomes ``<\\|im_end|>``."""
+    return F.regexp_replace(text, _MARK, r"<$1\\|$2|>")
+
+
+def restore_marks(text: Column) -> Column:
+    """The message text as it was before ``break_marks``."""
+    return F.regexp_replace(text, _BROKEN_MARK, "<$1|$2|>")
+
+
 def _some(groups: Iterator, count: int = 256) -> Iterator[list]:
     """Groups a few hundred at a time."""
     held = []
@@ -159,15 +172,14 @@ def _some(groups: Iterator, count: int = 256) -> Iterator[list]:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """Rendered conversations: ``conv_id, block, text, cost, n_turns``.
+    """One row for each conversation: ``conv_id, text, cost, n_turns``.
 
-    ``turns`` has ``conv_id, turn, role, text``. ``block`` is 0 but for the
-    later parts of conversations with turn numbers of 4096 and more, whose
-    texts follow each other. ``cost`` is that of the repairs, ``n_turns`` what was
-    written. Null texts are empty; null turn numbers come first; a turn that is
+    ``turns`` has ``conv_id, turn, role, text``. ``cost`` is that of the repairs,
+    ``n_turns`` what was written. Turn marks inside messages are broken up
+    (``restore_marks`` gives them back). Null texts are empty; null turn numbers come first; a turn that is
     repeated alike counts once; turns of the same number are ordered by role.
     """
-    text = text_column(turns)
+    text = break_marks(text_column(turns))
     block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(0)).cast("long")
     narrow = turns.select(F.col("conv_id").cast("long"), block.alias("block"), F.col("turn").cast("long"), "role", F.xxhash64(text).alias("hash"), text.alias("text"))
     keys, order = ["conv_id", "block"], ["conv_id", "block", "turn", "role", "hash"]
@@ -176,4 +188,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     borders = stored(chains.mapInArrow(_borders, _BORDER), "conversation-borders")
     placed = narrow.join(borders, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("block") == F.col("at")))
     dealt = placed.select(*order, "text", "enter", "leave", "last").repartition(*keys).sortWithinPartitions(*order)
-    return dealt.mapInArrow(_render_blocks, _RENDERED)
+    rendered = dealt.mapInArrow(_render_blocks, _RENDERED)
+    parts = F.sort_array(F.collect_list(F.struct("block", "text")))
+    whole = rendered.groupBy("conv_id").agg(parts.alias("parts"), F.sum("cost").alias("cost"), F.sum("n_turns").alias("n_turns"))
+    return whole.select("conv_id", F.array_join("parts.text", "").alias("text"), "cost", "n_turns")

@@ -44,10 +44,10 @@ _HIT = (
 class BenchmarkIndex:
     """The spaced-seed hashes of a set of benchmark items."""
 
-    def __init__(self, items: list[tuple[int | None, str]]):
+    def __init__(self, items: list[tuple[int | None, str]], least_words: int = 1):
         self.hash_words = WordHashes()
         words = [(item_id, self.hash_words.bare(text)) for item_id, text in items]
-        self.items = [(item_id, found) for item_id, found in words if len(found)]
+        self.items = [(item_id, found) for item_id, found in words if len(found) >= least_words]
         self.seeds = []
         short = sorted({len(found) for _, found in self.items if len(found) < LEAST_WORDS})
         for places in [*SEEDS, *(list(range(size)) for size in short)]:
@@ -129,14 +129,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame([], _HIT) if found is None else found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that overlap with no benchmark item, with their own columns. Shuffles nothing."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that overlap with no benchmark item, with their own columns. Shuffles nothing.
+
+    Items of fewer than ``least_words`` words drop nothing: an answer such as
+    "Yes" stands in too many clean texts.
+    """
     place = docs.columns.index("text")
     for items in _benchmark_parts(benchmark):
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(sent.value)
+            index = BenchmarkIndex(sent.value, max(1, least_words))
             for batch in batches:
                 texts = batch.column(place).to_pylist()
                 yield batch.filter(pa.array([not index.overlaps(text or "") for text in texts], pa.bool_()))

@@ -52,10 +52,11 @@ class OpenSequences:
         self.open: list[tuple[int, list[tuple]]] = []  # (tokens so far, pieces)
 
     def add(self, doc_id: int | None, start: int, ids: bytes, doc_tokens: int) -> list[list[tuple]]:
-        finished = []
-        while len(ids) // 4 >= self.capacity:
-            finished.append([(doc_id, start, ids[: 4 * self.capacity], doc_tokens)])
-            start, ids = start + self.capacity, ids[4 * self.capacity :]
+        whole = len(ids) // 4 // self.capacity * self.capacity
+        finished = [
+            [(doc_id, start + at, ids[4 * at : 4 * (at + self.capacity)], doc_tokens)] for at in range(0, whole, self.capacity)
+        ]
+        start, ids = start + whole, ids[4 * whole :]
         while ids:
             size = len(ids) // 4
             fitting = [place for place, (used, _) in enumerate(self.open) if used + size <= self.capacity]
@@ -147,8 +148,8 @@ def pack_documents(
     return placed.where(~F.col("left_over")).select(_PIECE.names).unionByName(merged)
 
 
-def packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of the packed documents with a checksum in place of its token ids."""
+def packing(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every piece of the packed documents with a checksum of its token ids, and the ids themselves if wanted."""
     return pack_documents(docs, tokenizer_dir=tokenizer_dir).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids
     )

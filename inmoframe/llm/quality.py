@@ -64,7 +64,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     one), ``n_repeat_words`` (words in three-word windows that occur more than
     once) and the ratios that ``THRESHOLDS`` names. Ratios of a text without
-    words are zero.
+    words are zero. The stop words are those of languages in Latin script, so
+    ``stop_word_share`` is null for texts in other scripts, and no bound applies.
     """
     text = F.col("_text")
     split = docs.withColumn("_text", text_column(docs)).withColumn(
@@ -94,6 +95,9 @@ def measure(docs: DataFrame) -> DataFrame:
         {"_ordered": ordered, "_n_lines": F.size("_lines"), "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}
     ).withColumn("n_repeat_words", repeated.cast("long"))
 
+    # Letters beyond Latin script take one byte more than a character or two; accents are too few to matter.
+    latin = F.octet_length("_text") - F.length("_text") < 0.3 * F.col("word_chars")
+
     def share(part: str, whole: str) -> Column:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
 
@@ -101,7 +105,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "repeated_share": share("n_repeat_words", "n_words"),
         "mean_word_length": share("word_chars", "n_words"),
         "symbols_per_word": share("n_symbols", "n_words"),
-        "stop_word_share": share("_stop_words", "n_words"),
+        "stop_word_share": F.when(latin | (F.col("n_words") == 0), share("_stop_words", "n_words")),
         "duplicate_line_share": share("n_dup_lines", "_n_lines"),
     }
     return counted.withColumns(ratios).drop(
@@ -120,20 +124,31 @@ def judge(thresholds: list[tuple[str, float | None, float | None, str]] = THRESH
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
-    """The counts of every document, whether it fails the basic rules, and whether it is kept."""
+    """The counts of every document, whether it fails the basic rules, and whether it is kept.
+
+    A null text counts as empty. Repeated rows are judged each; other columns are ignored.
+    """
     basic = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measure(docs.select("doc_id", "text")).withColumn("reasons", judge()).select(
+    measured = _fixed(measure(docs.select("doc_id", "text")))
+    return measured.withColumn("reasons", judge()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         basic.alias("base_failed"), (~basic & (F.size("reasons") == 0)).alias("kept"), "reasons",
     )
 
 
+def _fixed(measured: DataFrame) -> DataFrame:
+    """Keep Spark from moving filters below the measures.
+
+    It would compute each measure once for every mention in the filter. A filter
+    never passes a row number, and here the number of words depends on one.
+    """
+    numbered = measured.withColumn("_row_number", F.monotonically_increasing_id())
+    return numbered.withColumn("n_words", F.when(F.col("_row_number") >= 0, F.col("n_words"))).drop("_row_number")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
     names = docs.columns
     own = docs.select(F.struct(*names).alias("_row"), F.col("text"))
-    # The row number keeps Spark from moving the filter below the measures, which would compute
-    # each of them once for every mention in the verdict.
-    judged = measure(own).select("_row", (F.size(judge()) == 0).alias("_good"), F.monotonically_increasing_id().alias("_row_number"))
-    kept = judged.where(F.col("_good") & (F.col("_row_number") >= 0))
+    kept = _fixed(measure(own)).where(F.size(judge()) == 0)
     return kept.select(*[F.col("_row")[name].alias(name) for name in names])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inmoframe.llm.batches import arrow_schema, record_batch, text_column
+from inmoframe.llm.batches import arrow_schema, free_name, record_batch, text_column
 from inmoframe.llm.storage import nullable, stored
 from inmoframe.session import run_folder
 from inmoframe.sources.tables import path_exists
@@ -33,7 +33,8 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
-    "web_token": (r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 0),
+    # Starts only where a run of its letters does, and never looks at a run twice: linear in any text.
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 0),
 }
 
 SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "long").add("end", "long"))
@@ -133,6 +134,16 @@ def secret_scan(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     )
 
 
+def redacted(text: str, spans: list[dict]) -> str:
+    """The text with each span, or group of overlapping ones, replaced by the kind of the first."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"[{span['kind']}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
 def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """The documents with every secret replaced by ``[kind]``; texts without secrets stay as they are.
 
@@ -141,26 +152,21 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     belong to texts, so ids may be null or shared.
     """
     addresses, known = _scanned(docs, ledger, RULES)
+    held, spans = free_name(docs, "held"), free_name(docs, "spans")
     found = known.where(F.size("spans") > 0).join(addresses, "address", "left_semi")
-    marked = docs.join(found.select(F.col("address").alias("_held"), F.col("spans").alias("_spans")), _address(docs) == F.col("_held"), "left")
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
-    walked = F.aggregate(
-        "_spans",
-        start,
-        lambda state, span: F.when(span["start"] < state["at"], F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done")))
-        .otherwise(
-            F.struct(
-                span["end"].alias("at"),
-                F.concat(
-                    state["done"],
-                    F.substring(F.col("text"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int")),
-                    F.lit("["), span["kind"], F.lit("]"),
-                ).alias("done"),
-            )
-        ),
-        lambda state: F.concat(state["done"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.lit(2**31 - 1))),
-    )
-    clean = marked.withColumn("text", F.when(F.col("_spans").isNotNull(), walked).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return clean.select(docs.columns)
+    marked = docs.join(found.select(F.col("address").alias(held), F.col("spans").alias(spans)), _address(docs) == F.col(held), "left")
+    place, result = docs.columns.index("text"), arrow_schema(docs.schema)
+    chars = docs.columns.index("n_chars") if "n_chars" in docs.columns else None
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, rows = batch.columns[:-1], batch.column(len(batch.columns) - 1).to_pylist()
+            if any(rows):
+                texts = [redacted(text, found) if found else text for text, found in zip(columns[place].to_pylist(), rows)]
+                columns[place] = pa.array(texts, result.field(place).type)
+                if chars is not None:
+                    counts = [len(text) if found else count for text, found, count in zip(texts, rows, columns[chars].to_pylist())]
+                    columns[chars] = pa.array(counts, result.field(chars).type)
+            yield pa.RecordBatch.from_arrays(columns, names=result.names)
+
+    return marked.select(*docs.columns, spans).mapInArrow(replace, docs.schema)

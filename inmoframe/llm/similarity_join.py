@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inmoframe.llm.batches import arrow_schema, record_batch, sorted_groups, text_column
+from inmoframe.llm.batches import arrow_schema, free_name, record_batch, sorted_groups, text_column
 from inmoframe.llm.components import components
 from inmoframe.llm.storage import stored
 from inmoframe.llm.words import WordHashes, window_hashes
@@ -276,10 +276,12 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     Of rows that share this id, or have none, one stays. Texts without words all stay.
     """
     # Written once, so that each row keeps its number.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    similar = join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
-    grouped = stored(similar.join(rows.select("_row", "doc_id"), F.col("row") == F.col("_row")).select("row", "class_id", "doc_id"), "similar-rows")
+    number = free_name(docs, "row_number")
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    similar = join_similar(rows.select(F.col(number).alias("doc_id"), "text")).where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    ids = rows.select(F.col(number).alias("numbered"), "doc_id")
+    grouped = stored(similar.join(ids, F.col("row") == F.col("numbered")).select("row", "class_id", "doc_id"), "similar-rows")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     kept = grouped.groupBy("class_id").agg(F.min(order)["row"].alias("kept"))
-    extra = stored(grouped.join(kept, F.col("row") == F.col("kept"), "left_anti").select(F.col("row").alias("_dropped")), "dropped-rows")
-    return rows.join(extra, F.col("_row") == F.col("_dropped"), "left_anti").select(docs.columns)
+    extra = stored(grouped.join(kept, F.col("row") == F.col("kept"), "left_anti").select(F.col("row").alias(number)), "dropped-rows")
+    return rows.join(extra, number, "left_anti").select(docs.columns)
