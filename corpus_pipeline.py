@@ -36,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents packed into training sequences."""
-    return packing.packing(docs)
+    """Pieces of documents packed into training sequences, with their token ids."""
+    return packing.packing(docs, with_ids=True)
 
 
 STAGES = [
