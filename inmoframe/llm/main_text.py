@@ -2,8 +2,9 @@
 
 Every element of a page gets a density: its characters per tag, lowered for
 text inside links. The sum of its children's densities is greatest at the
-element that holds the article's paragraphs. From there the choice climbs
-towards the page's body for as long as what it gains is as dense as the body.
+element that holds the article's paragraphs. What lies beside the way from
+there up to the page's body belongs to the article, too, if it is at least as
+dense as the sparsest element on this way.
 Elements that never belong to an article (menus, forms, scripts, adverts...)
 are set aside first, but not a form or a marked element around the article itself.
 """
@@ -24,26 +25,32 @@ from inmoframe.llm.batches import arrow_schema, record_batch
 
 # Elements that are never part of an article.
 ASIDE_TAGS = frozenset(
-    "script style noscript template head nav footer aside form button select textarea input iframe svg canvas object dialog menu".split()
+    "script style noscript template head title nav footer aside form button select textarea input iframe svg canvas object dialog menu".split()
 )
-# Words in class, id or role that mark such parts whatever their element is.
+# Words of a class, id or role that mark such parts whatever their element is...
 ASIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice
     alert popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination pager
     sidebar aside widget related recommended share sharing social footer comment comments disqus respond replies reply
     copyright disclaimer skip toolbar complementary contentinfo search""".split()
 )
+# ...if all its other words only say what kind of box it is: "site-footer" marks a part, "share-price" does not.
+BOX_WORDS = frozenset(
+    """site page main post article section region area box block bar panel group list item items wrapper wrap container holder
+    inner outer top bottom left right center primary secondary global content body title text link links button buttons icon
+    icons form slot unit overlay message thread js""".split()
+)
 BLOCK_TAGS = frozenset(
     """html body article section main header footer nav aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead
     tbody tfoot tr td th blockquote pre figure figcaption address details summary fieldset form hr""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
-CONTAINERS = frozenset("body article section main div td".split())
 # An element that an opening tag ends, by that tag; paragraphs end at any block.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_WORDS = re.compile(r"[a-z]+")
+# The words of a name such as "site-footer" or "siteFooter".
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _EXTRACTED = T.StructType().add("page_id", "long").add("url", "string").add("text", "string")
 
 
@@ -63,6 +70,12 @@ class Element:
         return (part for part in self.parts if isinstance(part, Element))
 
 
+def _marks_aside(name: str) -> bool:
+    """Whether a class, id or role as a whole says that its element is no part of an article."""
+    words = {word.lower() for word in _WORDS.findall(name)}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | BOX_WORDS
+
+
 class PageTree(HTMLParser):
     """Builds the element tree of a page, with tags that authors leave out."""
 
@@ -82,14 +95,14 @@ class PageTree(HTMLParser):
             self._end({"p"}, BLOCK_TAGS - {"p"})
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag], {"ul", "ol", "dl", "table", "select"})
-        marks = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
-        marked = tag == "form" or not ASIDE_WORDS.isdisjoint(_WORDS.findall(marks))
+        marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        marked = tag == "form" or any(map(_marks_aside, marks.split()))
         aside = tag in ASIDE_TAGS - {"form"}
         page_header = tag == "header" and self.current.tag not in ("article", "main", "section")
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         aside = aside or page_header or hidden
         marked = marked and not aside
-        element = Element(tag, self.current, aside or (marked and tag not in CONTAINERS - {"div", "section"}), marked)
+        element = Element(tag, self.current, aside or (marked and tag not in ("body", "article", "main", "td")), marked)
         self.current.parts.append(element)
         if tag not in VOID_TAGS:
             self.current = element
@@ -217,28 +230,49 @@ def measure_density(root: Element) -> list[Element]:
 
 
 def choose_article(root: Element) -> Element | None:
-    """The element that holds the page's article, or None for a page without text."""
+    """The element that holds the page's article, or None for a page without text.
+
+    Sets aside those parts of it that lie beside the densest one and are sparse.
+    """
     elements = [element for element in measure_density(root) if element.chars]
     if not elements:
         return None
-    chosen = max(elements, key=lambda element: (element.child_sum, element.density))
-    bodies = [element for element in elements if element.tag == "body"] or [root]
-    path = []
-    while chosen.parent is not None and chosen.tag != "body":
-        path.append(chosen)
-        chosen = chosen.parent
-    # The least density between the densest part and the body is what belongs to the article.
-    threshold = min([bodies[0].density, *(element.density for element in path)])
-    for element in reversed(path):
-        if element.tag in ("article", "main"):
-            return element
-    inner = path[0] if path else chosen
-    while inner.parent is not None and inner.tag not in ("body", "html"):
-        others = [part for part in inner.parent.elements() if part is not inner and not part.aside and part.chars]
-        if inner.tag in CONTAINERS and any(part.density < threshold and part.tag not in HEADINGS for part in others):
-            return inner
-        inner = inner.parent
-    return inner
+    densest = max(elements, key=lambda element: (element.child_sum, element.density))
+    way = _way_up(densest)
+    # An article of one or two paragraphs can be less dense than the frame around it and its neighbours.
+    articles = [element for element in elements if element.tag == "article" and 2 * element.chars > densest.chars]
+    if articles and densest in (inner := _way_up(articles[-1])):
+        way = inner
+    threshold = min(element.density for element in way)
+    articles = [place for place, element in enumerate(way) if element.tag == "article"]
+    frames = [place for place, element in enumerate(way) if element.tag in ("article", "main")]
+    # Nothing inside an article element is set aside, and nothing outside the outermost frame is looked at.
+    first, top = max(articles, default=0), max(frames, default=len(way) - 1)
+    for element in way[first:top]:
+        _set_sparse_aside(element, threshold)
+    return way[top]
+
+
+def _way_up(element: Element) -> list[Element]:
+    """The element and those around it, up to the page's body."""
+    way = [element]
+    while way[-1].parent is not None and way[-1].tag != "body":
+        way.append(way[-1].parent)
+    return way
+
+
+def _set_sparse_aside(element: Element, threshold: float) -> None:
+    """Set aside the element's sparse neighbours. A heading goes with what follows it."""
+    keep = False
+    for part in reversed(list(element.parent.elements())):
+        if part.tag not in HEADINGS:
+            if part.chars and not part.aside:
+                keep = part is element or part.density >= threshold
+                part.aside = not keep
+        elif part is not element:
+            part.aside = part.aside or not keep
+        else:
+            keep = True
 
 
 def text_of(article: Element) -> str:
