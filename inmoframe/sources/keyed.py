@@ -20,7 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,6 +89,16 @@ class KeyedTable:
         base = self._rows(spark, version.base)
         return self.merge(base, self._rows(spark, version.changes)) if version.changes else base
 
+    def find(self, keys: DataFrame) -> DataFrame | None:
+        """The rows of the given keys (in a column named like the table's), reading only their buckets."""
+        spark = keys.sparkSession
+        version = self.manifest(spark)
+        if version is None:
+            return None
+        numbers = {row[0] for row in keys.select(self._bucket(version.buckets)).distinct().collect()}
+        chosen = version.without(set(range(version.buckets)) - numbers)
+        return self.read(spark, chosen).join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def stored_rows(self, spark: SparkSession, version: Manifest | None) -> DataFrame:
         """Base rows and changes as they lie, possibly several for a key."""
         return self._rows(spark, {**version.base, **version.changes} if version else {})
@@ -119,6 +129,9 @@ class KeyedTable:
         tables.write_text(spark, f"{self.folder}/{name}/manifest.json", known.to_json())
         tables.publish(spark, self.folder, name)
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+
     def _rows(self, spark: SparkSession, folders: dict[str, dict[int, int]]) -> DataFrame:
         # Folders are partitioned by bucket, so only those named in the manifest are read.
         reader = spark.read.schema(StructType([*self.schema.fields]).add(BUCKET, "integer"))
@@ -127,7 +140,7 @@ class KeyedTable:
 
     def _written(self, rows: DataFrame, path: str, buckets: int) -> dict[str, dict[int, int]]:
         """Write rows by bucket, and count them by bucket from the files."""
-        rows = rows.select(self.schema.names).withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"))
+        rows = rows.select(self.schema.names).withColumn(BUCKET, self._bucket(buckets))
         rows.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.folder}/{path}")
         written = rows.sparkSession.read.schema(StructType().add(BUCKET, "integer")).parquet(f"{self.folder}/{path}")
         counts = {row[BUCKET]: row["count"] for row in written.groupBy(BUCKET).count().collect()}

@@ -1,7 +1,9 @@
-"""What the listing text rules should give, stated as tables and small walks over characters."""
+"""What the listing text rules should give, in plain Python."""
 
 from __future__ import annotations
 
+import re
+
 NO_TOWN = "Ubicación no especificada"
 NO_NAME = "Propiedad sin título"
 
@@ -32,25 +34,11 @@ TITLES = {
 
 def whole_number(text):
     """A signed run of ASCII digits that fits 64 bits, white space around it allowed."""
-    digits = (text or "").strip()
-    sign = -1 if digits[:1] == "-" else 1
-    digits = digits[digits[:1] in ("+", "-") :]
-    if not digits or set(digits) - set("0123456789"):
+    text = (text or "").strip()
+    if not re.fullmatch("[+-]?[0-9]+", text):
         return None
-    value = sign * int(digits)
-    return value if value.bit_length() < 64 or value == -(1 << 63) else None
-
-
-def words_of(text):
-    """(start, end) of each run of letters, digits and underscores."""
-    inside = [*(char == "_" or char.isalnum() for char in text), False]
-    start = None
-    for at, is_word in enumerate(inside):
-        if is_word and start is None:
-            start = at
-        elif not is_word and start is not None:
-            yield start, at
-            start = None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None
 
 
 def name_and_town(title):
@@ -59,15 +47,16 @@ def name_and_town(title):
     if len(pieces) > 1:
         return ",".join(pieces[:-1]).strip(), pieces[-1].strip()
     for link in ("en", "de"):
-        for start, end in words_of(text):
-            town = text[end:].lstrip()
-            if text[start:end].lower() == link and town and town != text[end:] and "\n" not in town:
-                return text[:start].strip(), town
+        for word in re.finditer(r"\w+", text):
+            after = text[word.end() :]
+            town = after.lstrip()
+            if word.group().lower() == link and town and town != after and "\n" not in town:
+                return text[: word.start()].strip(), town
     return text, ""
 
 
 def sentence_case(text):
-    return "".join(char.upper() if at == 0 else char for at, char in enumerate(text[:1] + text[1:].lower()))
+    return text[:1].upper() + text[1:].lower()
 
 
 def tidy_name(name):
@@ -87,12 +76,12 @@ def sorted_details(details):
         hits = [(needle, kind) for needle, exact, kind in DETAIL_CLASSES if needle in (text if exact else text.lower())]
         if hits:
             needle, kind = hits[0]
-            last[kind] = ("".join(text.split(needle)) if kind in ("area", "rooms") else text).strip()
+            last[kind] = (text.replace(needle, "") if kind in ("area", "rooms") else text).strip()
     return last["area"], last["rooms"], last["floor"], int(last["lift"] != "")
 
 
 def one_line(text):
-    return " ".join("".join((text or "").split("\n")).split())
+    return " ".join((text or "").replace("\n", "").split())
 
 
 def status_of(description):
@@ -102,8 +91,8 @@ def status_of(description):
 
 def first_digits(text):
     """The first run of ASCII digits as a number, 0 if there is none."""
-    spaced = "".join(char if char in "0123456789" else " " for char in text).split()
-    return int(spaced[0]) if spaced else 0
+    digits = re.search("[0-9]+", text)
+    return int(digits.group()) if digits else 0
 
 
 def cleaned_row(card):
@@ -111,8 +100,8 @@ def cleaned_row(card):
     name, town = name_and_town(card.title)
     area, rooms, floor, lift = sorted_details(card.details)
     description = one_line(card.description)
-    last_segment = None if card.url is None else card.url.rstrip("/").rpartition("/")[2]
-    price = None if card.price_text is None else card.price_text.translate({ord("$"): None, ord("."): None})
+    last_segment = (card.url or "").rstrip("/").split("/")[-1]
+    price = (card.price_text or "").replace("$", "").replace(".", "")
     return (
         card.page_id,
         card.card_pos,
@@ -120,8 +109,8 @@ def cleaned_row(card):
         tidy_name(name),
         card.fetched_at.replace(microsecond=0),
         whole_number(price),
-        whole_number("".join(area.split("\n"))),
-        whole_number("".join(rooms.split("\n"))),
+        whole_number(area.replace("\n", "")),
+        whole_number(rooms.replace("\n", "")),
         first_digits(floor),
         lift,
         town or NO_TOWN,

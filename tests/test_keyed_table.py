@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +42,11 @@ def test_versions_equal_a_plain_merge_and_most_buckets_stay(spark, tmp_path):
     assert len(after.base["batch-0/base"]) > 0.8 * len(before.base["batch-0/base"])
     assert sum(rows for counts in after.changes.values() for rows in counts.values()) <= 36
 
+    # A look-up of a few keys reads the files of their buckets only.
+    found = table.find(spark.createDataFrame([(5,), (5,), (1005,), (9999,)], "id long"))
+    assert {tuple(row) for row in found.collect()} == {expected[5], expected[1005]}
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", found._jdf.queryExecution().executedPlan().toString())
+
     # Changing many rows folds their buckets, so no changes are left behind.
     table.update(batch(range(0, 1200, 2)), "batch-4")
     assert rows_of() == set(expected.values())
