@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inmoframe.operators.components import components
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.sources.tables import materialize
 
@@ -96,3 +97,32 @@ def similar_listings(listings: DataFrame, min_similarity: float = 0.5) -> DataFr
     return compared.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).select(
         "p_id_a", "p_id_b", "poblacion", "metros", "precio_a", "precio_b", "similarity"
     )
+
+
+def distinct_homes(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """One row per home: listings linked by ``similar_listings``, directly or through others.
+
+    Listings of one town and area with the very same words are one group from the
+    start. Only its smallest id is compared with other texts, so an advert posted
+    a thousand times costs one comparison, not a million pairs.
+    """
+    words = F.when((F.col("metros") > 0) & F.col("poblacion").isNotNull(), F.array_sort(description_words(F.col("descripcion"))))
+    told = listings.select("p_id", "poblacion", "metros", "precio", words.alias("_words"))
+    # A listing without words is like no other; its own id keeps it apart.
+    text = F.when(F.size("_words") > 0, F.sha2(F.concat_ws(" ", "_words"), 256)).otherwise(F.col("p_id").cast("string"))
+    told = materialize(told.select("p_id", "poblacion", "metros", "precio", text.alias("_text")), "texts_of_homes")
+    cheapest = F.when(F.col("precio").isNotNull(), F.struct("precio", "p_id"))
+    alike = told.groupBy("poblacion", "metros", "_text").agg(
+        F.min("p_id").alias("p_id"), F.count(F.lit(1)).alias("listings"),
+        F.min(cheapest).alias("_cheapest"), F.max("precio").alias("max_precio"),
+    )
+    alike = materialize(alike.drop("_text"), "alike_texts")
+    pairs = similar_listings(listings.join(alike.select("p_id"), "p_id", "left_semi"), min_similarity)
+    homes = components(pairs.select(F.col("p_id_a").alias("a"), F.col("p_id_b").alias("b")))
+    homes = alike.join(homes.select(F.col("node").alias("p_id"), "component"), "p_id", "left")
+    return homes.groupBy(F.coalesce("component", "p_id").alias("home_id"), "poblacion", "metros").agg(
+        F.sum("listings").alias("listings"), F.min("_cheapest").alias("_cheapest"), F.max("max_precio").alias("max_precio")
+    ).select(
+        "home_id", "poblacion", "metros", "listings", F.col("_cheapest.precio").alias("min_precio"), "max_precio",
+        F.col("_cheapest.p_id").alias("cheapest_p_id"),
+    )

@@ -159,6 +159,31 @@ def with_previous(
     ).drop("_lag", "_tail", _PART)
 
 
+def with_running_totals(
+    df: DataFrame, key: str, order: list[str], totals: dict[str, Column], num_partitions: int | None = None
+) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of its column over the key's rows up to this one.
+
+    A key's rows may span several range partitions: the last row of each
+    partition holds what its key has summed there, and the next partition's
+    first key takes those sums over if it is the same one. ``order`` must tell
+    the rows of a key apart.
+    """
+    cols = [key, *order]
+    s = _tagged_by_range(df.withColumns(totals), [F.col(c) for c in cols], num_partitions)
+    within = Window.partitionBy(_PART, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    s = s.withColumns({name: F.sum(name).over(within) for name in totals})
+    tails = s.groupBy(_PART).agg(F.max_by(F.struct(key, *totals), F.struct(*cols)).alias("_tail")).select(_PART, "_tail.*")
+    so_far = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+    tails = tails.select(_PART, F.struct(key, *[F.sum(name).over(so_far).alias(name) for name in totals]).alias("_before"))
+    before = tails.select(F.lead(_PART).over(_partition_table_window()).alias(_PART), "_before").where(F.col(_PART).isNotNull())
+    carried = F.col(f"_before.{key}").eqNullSafe(F.col(key))
+    s = s.join(F.broadcast(before), _PART, "left")
+    return s.withColumns(
+        {name: F.col(name) + F.when(carried, F.col(f"_before.{name}")).otherwise(0) for name in totals}
+    ).drop("_before", _PART)
+
+
 def equal_runs(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
     """The first row of every run of a key's consecutive rows that are equal in ``value``.
 

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inmoframe.sources.schemas import SNAPSHOT_VALUE_COLUMNS
+from inmoframe.functions.text import TOWN_SENTINEL
+from inmoframe.sources.schemas import LISTING_SNAPSHOT, SNAPSHOT_VALUE_COLUMNS
 
 
 def _order_key(row: str | None = None) -> Column:
@@ -70,3 +71,36 @@ def merge_change_log(current: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise(F.lit("unchanged"))
     )
     return _merged(current, incoming).select("p_id", change.alias("change"), "sightings")
+
+
+def _known_facts() -> dict[str, Column]:
+    """The facts that search and valuation need, NULL where a row does not tell them."""
+    return {
+        "precio": F.col("precio"),
+        "metros": F.nullif(F.col("metros"), F.lit(0)),
+        "habitaciones": F.col("habitaciones"),
+        "poblacion": F.nullif(F.col("poblacion"), F.lit(TOWN_SENTINEL)),
+    }
+
+
+def fill_gaps(current: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Stored listings with each missing fact taken from the latest sighting that tells it.
+
+    Every fact is looked up on its own, so two may come from different
+    sightings, older or newer than the stored row. ``filled`` counts the facts
+    replaced. What no sighting tells stays as stored.
+    """
+    facts = _known_facts()
+    known = sightings.select("p_id", _order_key().alias("_at"), *[value.alias(name) for name, value in facts.items()])
+    latest = known.groupBy("p_id").agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_at"))).alias(f"_{name}") for name in facts]
+    )
+    replaced = {name: value.isNull() & F.col(f"_{name}").isNotNull() for name, value in facts.items()}
+    return current.select("p_id", *facts).join(latest, "p_id", "left").select(
+        "p_id",
+        *[
+            F.when(gap, F.col(f"_{name}")).otherwise(F.col(name)).cast(LISTING_SNAPSHOT[name].dataType).alias(name)
+            for name, gap in replaced.items()
+        ],
+        sum((gap.cast("int") for gap in replaced.values()), F.lit(0)).alias("filled"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inmoframe.functions import text
 from inmoframe.functions.timestamps import micros_since_epoch
-from inmoframe.operators import cleaning, extract
+from inmoframe.operators import cleaning, extract, forecast, monitoring, store
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.operators.ordering import equal_runs, lower_median_per_group, with_previous
 from inmoframe.operators.reports import price_per_m2, rank_top
@@ -81,6 +81,25 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each priced sighting, how likely the listing is cheaper the next time it is seen."""
+    s = valid_sightings(spark, data_dir, ["p_id", *SIGHTING_ORDER, "precio"])
+    return forecast.price_drop_forecast(s.filter(F.col("precio").isNotNull()))
+
+
+def gap_filled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored homes whose missing price, area, rooms or town is taken from their sightings."""
+    columns = ["p_id", *SIGHTING_ORDER, "precio", "metros", "habitaciones", "poblacion"]
+    # Repeated cards cannot change a maximum, so they need not be removed first.
+    seen = cleaning.valid_sightings(read_table(spark, data_dir, "card_sightings", spread=True), columns)
+    return store.fill_gaps(read_table(spark, data_dir, "listing_snapshot"), seen)
+
+
+def extraction_alarms(spark: SparkSession, data_dir: str, min_ratio: float = 0.5) -> DataFrame:
+    """Days on which far fewer cards than usual could be read, per field."""
+    return monitoring.extraction_alarms(read_table(spark, data_dir, "card_sightings", spread=True), min_ratio)
+
+
 def price_drift_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per town and month: asking-price changes, drops, and the median relative change.
 

@@ -158,6 +158,16 @@ def possible_duplicate_listings(spark: SparkSession, data_dir: str, min_similari
     return comparables.similar_listings(_snapshot(spark, data_dir), min_similarity)
 
 
+def distinct_homes(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Stored homes, each counted once however many listings advertise it, with its cheapest offer."""
+    return comparables.distinct_homes(_snapshot(spark, data_dir), min_similarity)
+
+
+def rent_rate_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rent for each town without a known rate, and how many of its homes would then pay for themselves."""
+    return valuation.suggest_rates(_snapshot(spark, data_dir), _rates(spark, data_dir))
+
+
 def investment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes that newly match the advertised search after the card feed is merged, or became cheaper."""
     rates = _rates(spark, data_dir)
