@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmoframe.functions import text
-from inmoframe.operators import extract, valuation
+from inmoframe.operators import extract, portfolio, valuation
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.operators.reports import recent_listings as recent
 from inmoframe.session import run_folder
@@ -102,6 +102,13 @@ def break_even_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.break_even_prices(_snapshot(spark, data_dir), _rates(spark, data_dir))
 
 
+def investment_portfolio(spark: SparkSession, data_dir: str, budget: int = 150_000) -> DataFrame:
+    """Which freely lettable homes to buy with ``budget`` euros of own money for the most monthly cash flow."""
+    valued = valuation.investment_metrics(_snapshot(spark, data_dir), _rates(spark, data_dir))
+    offers = valued.where((F.col("estatus") == "") & (F.col("precio") > 0))
+    return portfolio.best_portfolio(offers.select("p_id", "precio", "a_aportar", "c_flow"), budget)
+
+
 def scenario_export(spark: SparkSession, data_dir: str, scenario_id: int = 1, fmt: str = "parquet") -> DataFrame:
     """Calculator inputs of one scenario as spreadsheet cells, written as Parquet or CSV.
 
