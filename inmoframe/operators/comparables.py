@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inmoframe.functions import shared_words
 from inmoframe.operators.components import components
 from inmoframe.operators.joins import bounded_broadcast
 from inmoframe.sources.tables import materialize
@@ -13,6 +15,11 @@ from inmoframe.sources.tables import materialize
 COMPARABLE_BY = [[], ["poblacion"], ["poblacion", "estatus"]]
 # A group's own prices weigh as much as those of the wider group once it has this many.
 WIDER_GROUP_WEIGHT = 10.0
+# Texts of one town and area that are compared in one task; of two pieces, twice as many.
+GROUP_TEXTS = 20_000
+
+# The comparison travels to the executors by value, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(shared_words)
 
 
 def fair_prices(listings: DataFrame) -> DataFrame:
@@ -51,51 +58,43 @@ def description_words(description: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(description), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1)))
 
 
-def similar_listings(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Pairs of listings of one town and area whose descriptions share most words.
-
-    Similarity is the number of shared words over the number of all words of both.
-    Two texts that are similar enough must share one of their rarest words, so each
-    text is only looked up by those, and a pair is taken further only if the words
-    after the shared one could still make it similar. The rest is compared exactly.
-    """
+def _check_similarity(min_similarity: float) -> None:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    homes = listings.where((F.col("metros") > 0) & F.col("poblacion").isNotNull()).select(
-        "p_id", "poblacion", "metros", "precio", description_words(F.col("descripcion")).alias("words")
-    )
-    homes = materialize(homes.where(F.size("words") > 0), "description_words")
 
-    by_word = homes.select("p_id", "poblacion", "metros", F.explode("words").alias("word"))
-    spread = by_word.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    ranked = by_word.join(bounded_broadcast(spread), "word").groupBy("p_id", "poblacion", "metros").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "word"))).alias("rare_first")
-    )
-    # A little slack keeps rounding from cutting off a pair that is exactly at the limit.
-    limit = min_similarity - 1e-9
-    size = F.size("rare_first")
-    looked_up = ranked.select(
-        "p_id", "poblacion", "metros", size.alias("size"),
-        F.posexplode(F.slice("rare_first.word", F.lit(1), size - F.ceil(size * limit).cast("int") + 1)).alias("at", "word"),
-    )
-    looked_up = materialize(looked_up, "rare_words")
-    a, b = looked_up.alias("a"), looked_up.alias("b")
-    still_shared = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    needed = (F.col("a.size") + F.col("b.size")) * (limit / (1 + limit))
-    candidates = (
-        a.join(b, ["poblacion", "metros", "word"])
-        .where((F.col("a.p_id") < F.col("b.p_id")) & (still_shared >= needed))
-        .select(F.col("a.p_id").alias("p_id_a"), F.col("b.p_id").alias("p_id_b"))
-        .distinct()
+
+def _dealt(homes: DataFrame) -> DataFrame:
+    """Texts that may be compared, each town and area sorted together in one task.
+
+    A group of more than ``GROUP_TEXTS`` texts is cut into pieces, and every two
+    pieces meet in a task of their own.
+    """
+    told = homes.where((F.col("metros") > 0) & F.col("poblacion").isNotNull() & F.col("p_id").isNotNull())
+    sizes = told.groupBy("poblacion", "metros").agg(F.count(F.lit(1)).alias("size"))
+    crowded = F.broadcast(sizes.where(F.col("size") > GROUP_TEXTS))  # fewer than one in GROUP_TEXTS rows
+    pieces = F.coalesce(F.ceil(F.col("size") / GROUP_TEXTS).cast("int"), F.lit(1))
+    piece = F.pmod(F.xxhash64("p_id"), pieces).cast("int")
+    dealt = told.where(F.col("words") != "").join(crowded, ["poblacion", "metros"], "left").select(
+        "poblacion", "metros", "p_id", "precio", "words", piece.alias("piece"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("other")
     )
+    keys = ["poblacion", "metros", "one", "two"]
+    dealt = dealt.withColumns({"one": F.least("piece", "other"), "two": F.greatest("piece", "other")})
+    return dealt.select(*keys, "piece", "p_id", "precio", "words").repartition(*keys).sortWithinPartitions(*keys, "piece")
 
-    first = homes.select(F.col("p_id").alias("p_id_a"), "poblacion", "metros", F.col("precio").alias("precio_a"), F.col("words").alias("words_a"))
-    second = homes.select(F.col("p_id").alias("p_id_b"), F.col("precio").alias("precio_b"), F.col("words").alias("words_b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    compared = candidates.join(first, "p_id_a").join(second, "p_id_b").withColumn("shared", shared)
-    similarity = F.col("shared") / (F.size("words_a") + F.size("words_b") - F.col("shared"))
-    return compared.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).select(
-        "p_id_a", "p_id_b", "poblacion", "metros", "precio_a", "precio_b", "similarity"
+
+def similar_listings(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of listings of one town and area whose descriptions share most words.
+
+    Similarity is the number of shared words over the number of all words of both.
+    Each text travels once to the task of its town and area, which compares it
+    with all others there; only pairs that are similar enough become rows.
+    """
+    _check_similarity(min_similarity)
+    words = F.concat_ws(" ", description_words(F.col("descripcion")))
+    homes = listings.select("p_id", "poblacion", "metros", "precio", words.alias("words"))
+    return _dealt(homes).mapInArrow(
+        lambda batches: shared_words.pairs_from_batches(batches, min_similarity),
+        "p_id_a long, p_id_b long, poblacion string, metros int, precio_a int, precio_b int, similarity double",
     )
 
 
