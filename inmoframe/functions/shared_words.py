@@ -61,6 +61,20 @@ def similar_rows(texts: list[str], second: int | None, min_similarity: float) ->
             yield a + one.start, b + two.start, similarity[a, b]
 
 
+def tied_rows(count: int, found: Iterator[Found]) -> np.ndarray:
+    """For each of ``count`` rows the first row that pairs connect it with, directly or through others."""
+    first = np.arange(count)
+    for a, b, _ in found:
+        while len(a):
+            low, high = np.minimum(first[a], first[b]), np.maximum(first[a], first[b])
+            np.minimum.at(first, high, low)
+            while (first[first] != first).any():
+                first = first[first]
+            apart = first[a] != first[b]
+            a, b = a[apart], b[apart]
+    return first
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int | None, list, list, list]]:
     """Each group of rows sorted by town, area, both pieces and own piece: where its second piece begins, ids, prices, texts."""
     rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
@@ -84,3 +98,12 @@ def pairs_from_batches(batches: Iterator[pa.RecordBatch], min_similarity: float)
                 "poblacion": pa.repeat(town, len(a)), "metros": pa.repeat(pa.scalar(area, pa.int32()), len(a)),
                 "precio_a": prices.take(pa.array(a)), "precio_b": prices.take(pa.array(b)), "similarity": similarity[other],
             })
+
+
+def ties_from_batches(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links that connect what pairs of similar texts connect, fewer than there are texts."""
+    for _, _, second, ids, _, texts in _groups(batches):
+        ids = np.array(ids)
+        first = tied_rows(len(ids), similar_rows(texts, second, min_similarity))
+        tied = np.flatnonzero(first != np.arange(len(ids)))
+        yield pa.RecordBatch.from_pydict({"a": ids[first[tied]], "b": ids[tied]})

@@ -105,20 +105,22 @@ def distinct_homes(listings: DataFrame, min_similarity: float = 0.5) -> DataFram
     start. Only its smallest id is compared with other texts, so an advert posted
     a thousand times costs one comparison, not a million pairs.
     """
-    words = F.when((F.col("metros") > 0) & F.col("poblacion").isNotNull(), F.array_sort(description_words(F.col("descripcion"))))
-    told = listings.select("p_id", "poblacion", "metros", "precio", words.alias("_words"))
+    _check_similarity(min_similarity)
+    words = F.when((F.col("metros") > 0) & F.col("poblacion").isNotNull(), F.concat_ws(" ", F.array_sort(description_words(F.col("descripcion")))))
+    told = listings.select("p_id", "poblacion", "metros", "precio", words.alias("words"))
     # A listing without words is like no other; its own id keeps it apart.
-    text = F.when(F.size("_words") > 0, F.sha2(F.concat_ws(" ", "_words"), 256)).otherwise(F.col("p_id").cast("string"))
-    told = materialize(told.select("p_id", "poblacion", "metros", "precio", text.alias("_text")), "texts_of_homes")
+    told = told.withColumn("_own", F.when(F.coalesce("words", F.lit("")) == "", F.col("p_id")))
     cheapest = F.when(F.col("precio").isNotNull(), F.struct("precio", "p_id"))
-    alike = told.groupBy("poblacion", "metros", "_text").agg(
+    alike = told.groupBy("poblacion", "metros", "words", "_own").agg(
         F.min("p_id").alias("p_id"), F.count(F.lit(1)).alias("listings"),
         F.min(cheapest).alias("_cheapest"), F.max("precio").alias("max_precio"),
     )
-    alike = materialize(alike.drop("_text"), "alike_texts")
-    pairs = similar_listings(listings.join(alike.select("p_id"), "p_id", "left_semi"), min_similarity)
-    homes = components(pairs.select(F.col("p_id_a").alias("a"), F.col("p_id_b").alias("b")))
-    homes = alike.join(homes.select(F.col("node").alias("p_id"), "component"), "p_id", "left")
+    alike = materialize(alike.drop("_own"), "alike_texts")
+    ties = _dealt(alike.select("p_id", "poblacion", "metros", F.lit(None).cast("int").alias("precio"), "words")).mapInArrow(
+        lambda batches: shared_words.ties_from_batches(batches, min_similarity), "a long, b long"
+    )
+    homes = components(ties)
+    homes = alike.drop("words").join(homes.select(F.col("node").alias("p_id"), "component"), "p_id", "left")
     return homes.groupBy(F.coalesce("component", "p_id").alias("home_id"), "poblacion", "metros").agg(
         F.sum("listings").alias("listings"), F.min("_cheapest").alias("_cheapest"), F.max("max_precio").alias("max_precio")
     ).select(
